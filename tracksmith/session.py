@@ -7,6 +7,7 @@ that written tables and lineage cuts live on storage every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,18 +41,26 @@ def build_session(master: str | None = None, app_name: str = "tracksmith",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster; raises when none is set."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    When the setting is absent and Spark runs in local mode (a single
+    machine, as in tests), a fresh folder of this run is used instead; on a
+    cluster a missing setting is an error, since a machine-local folder is
+    not visible to every executor.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        conf = sc.getConf().get("spark.checkpoint.dir", None)
         if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir "
-            "(or call sparkContext.setCheckpointDir) before running jobs"
-        )
+            sc.setCheckpointDir(conf)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        else:
+            raise RuntimeError(
+                "no shared checkpoint folder: set spark.checkpoint.dir before running jobs"
+            )
+        path = sc.getCheckpointDir()
     return path
 
 
