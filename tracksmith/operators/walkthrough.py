@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tracksmith.operators.components import component_roots
 from tracksmith.operators.edges import kept
+from tracksmith.session import ship_package
 
 E = "event_id"
 WALK_SCHEMA = "event_id long, root long, path array<long>"
@@ -85,6 +86,7 @@ def walkthrough_tracks(scored: DataFrame, nodes: DataFrame, loose: float = 0.01,
     Tracks are numbered per event from ``first`` by smallest hit id; hits are
     listed innermost first (the walk runs outward).
     """
+    ship_package(scored.sparkSession)
     o = orient_outward(scored.where(kept("score", loose)), nodes)
     roots = component_roots(o.select(E, "src", "dst"))
     e = o.join(roots.withColumnRenamed("hit_id", "src"), [E, "src"])

@@ -7,12 +7,15 @@ that written tables and lineage cuts live on storage every executor can reach.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "tracksmith.output.dir"
+SHIPPED_KEY = "tracksmith.package.shipped"
 
 
 def build_session(master: str | None = None, app_name: str = "tracksmith",
@@ -85,3 +88,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Operators that run Python on executors (grouped pandas functions) pickle
+    references to this package's functions.  When the package is not
+    installed on the cluster, a zip of it is built once on the driver and
+    handed to ``addPyFile``, which distributes it with the job.
+    """
+    if spark.conf.get(SHIPPED_KEY, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tracksmith-pkg-"), "tracksmith.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(SHIPPED_KEY, "true")
