@@ -240,3 +240,28 @@ def test_odd_rows_survive_ingestion(spark, data_root):
     valid = common.valid_hits(spark, odd)
     assert valid.where(F.col("hardware").isNull() | ~F.col("hardware").isin("PIXEL", "STRIP")).isEmpty()
     assert valid.count() <= raw.count()
+
+
+def test_salting_hot_modules_changes_no_edge(spark, data_root):
+    from tracksmith.operators.module_map import candidate_doublets
+    odd = os.path.join(data_root, "odd")
+    nodes, mm = common.nodes(spark, odd), common.module_map(spark, odd)
+    plain = candidate_doublets(nodes, mm).select("event_id", "src", "dst")
+    salted = candidate_doublets(nodes, mm, hot_rows=20).select("event_id", "src", "dst")
+    assert plain.count() == salted.count()
+    assert plain.exceptAll(salted).isEmpty()
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_exact_percentiles_equal_sorting(spark, buckets):
+    from tracksmith.operators.logs import exact_percentiles
+    rnd = random.Random(buckets)
+    # Made-up latencies with heavy ties in one group and a single value in another.
+    rows = [(1, float(rnd.choice([5, 5, 5, 7, 9, 11, 11, 40]))) for _ in range(500)]
+    rows += [(2, float(rnd.randrange(10_000))) for _ in range(997)] + [(3, 42.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: (r.p50_us, r.p90_us, r.p99_us) for r in exact_percentiles(df, "g", "v", [50, 90, 99], buckets).collect()}
+    for g in (1, 2, 3):
+        vals = sorted(v for k, v in rows if k == g)
+        want = tuple(vals[max(1, -(-p * len(vals) // 100)) - 1] for p in (50, 90, 99))
+        assert got[g] == want

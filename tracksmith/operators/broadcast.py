@@ -1,20 +1,54 @@
 """Broadcast only what is proven small.
 
-A side is broadcast after its row count has been measured below a limit;
-otherwise it is left to the planner, which shuffles both sides and, with
-adaptive execution on, may still switch to a broadcast at run time once the
-real sizes are known.
+A side is broadcast after its row count has been measured and its size
+estimated from the row width of its schema; otherwise it is left to the
+planner, which shuffles both sides and, with adaptive execution on, may still
+switch to a broadcast at run time once the real sizes are known.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows."""
+# Assumed elements of an array and bytes of a string when estimating sizes.
+ARRAY_ELEMENTS = 16
+STRING_BYTES = 32
+
+
+def _type_bytes(t: T.DataType) -> int:
+    if isinstance(t, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(t, T.ShortType):
+        return 2
+    if isinstance(t, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return STRING_BYTES
+    if isinstance(t, T.ArrayType):
+        return ARRAY_ELEMENTS * _type_bytes(t.elementType)
+    if isinstance(t, T.MapType):
+        return ARRAY_ELEMENTS * (_type_bytes(t.keyType) + _type_bytes(t.valueType))
+    if isinstance(t, T.StructType):
+        return sum(_type_bytes(f.dataType) for f in t.fields)
+    return 8
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Bytes per row estimated from the schema (strings and arrays at assumed typical sizes)."""
+    return max(8, _type_bytes(df.schema))
+
+
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast of ``df`` when its estimated size is at most ``max_bytes``.
+
+    Counting stops one row past the limit, so the check costs no more than
+    reading that many rows.
+    """
+    max_rows = max(1, max_bytes // estimated_row_bytes(df))
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracksmith.operators.broadcast import broadcast_if_bounded
 from tracksmith.schemas import SERVICE_STAGES
 
 # Latency percentiles of the load-test report, in percent.
@@ -49,22 +50,49 @@ def _level_summary(per: DataFrame) -> DataFrame:
     )
 
 
-def _rank_of(pct: int) -> Column:
-    """1-based rank of the smallest value with at least pct% of the n values at or below it."""
-    return F.greatest(F.lit(1), F.expr(f"cast((({pct} * _n_complete) + 99) div 100 as bigint)"))
+def exact_percentiles(values: DataFrame, group: str, value: str, pcts: list[int],
+                      buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+    """Per ``group``: for each p in ``pcts``, the smallest value with at least p% of the group's values at or below it.
+
+    Returns (group, p{p}_us ...).  No group is ever sorted in one task:
+    approximate quantiles split each group's values into ``buckets`` ranges;
+    exact counts per range give each range's first rank; each wanted rank
+    falls into one range, and only that range's distinct values are ordered
+    to find it.  The approximation only decides where ranges begin, so the
+    answer is exact whatever its error.
+    """
+    v = values.select(group, value).where(F.col(value).isNotNull())
+    if buckets > 1:
+        qs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+        bounds = v.groupBy(group).agg(F.percentile_approx(value, qs, accuracy).alias("_bounds"))
+        bucketed = v.join(broadcast_if_bounded(bounds), group).withColumn(
+            "_b", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+    else:
+        bucketed = v.withColumn("_b", F.lit(0))
+    counts = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    lower = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(group)
+    counts = counts.select(group, "_b", "_c", F.coalesce(F.sum("_c").over(lower), F.lit(0)).alias("_start"),
+                           F.sum("_c").over(whole).alias("_n"))
+    wanted = counts.select(group, "_b", "_c", "_start", F.explode(F.array(
+        *[F.struct(F.lit(p).alias("p"), F.greatest(F.lit(1), F.expr(f"({p} * _n + 99) div 100")).alias("k"))
+          for p in pcts])).alias("_w"))
+    wanted = wanted.where((F.col("_w.k") > F.col("_start")) & (F.col("_w.k") <= F.col("_start") + F.col("_c")))
+    wanted = wanted.select(group, "_b", F.col("_w.p").alias("p"), (F.col("_w.k") - F.col("_start")).alias("_k"))
+    distinct = (bucketed.join(broadcast_if_bounded(wanted.select(group, "_b").distinct()), [group, "_b"])
+                .groupBy(group, "_b", value).agg(F.count(F.lit(1)).alias("_m")))
+    upto = Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = distinct.withColumn("_cum", F.sum("_m").over(upto)).join(wanted, [group, "_b"])
+    picked = ranked.where(F.col("_cum") >= F.col("_k")).groupBy(group, "p").agg(F.min(value).alias("_v"))
+    return picked.groupBy(group).pivot("p", pcts).agg(F.first("_v")).select(
+        group, *[F.col(str(p)).alias(f"p{p}_us") for p in pcts])
 
 
 def latency_report(log: DataFrame) -> DataFrame:
     """Per concurrency: requests, failures, throughput, mean stage times and exact percentiles."""
     per = request_latencies(log)
     summary = _level_summary(per)
-    complete = per.where("complete").select("concurrency", "latency_us")
-    ranked = complete.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("concurrency").orderBy("latency_us")))
-    want = summary.select("concurrency", *[_rank_of(p).alias(f"_k{p}") for p in PERCENTILES])
-    picks = ranked.join(want, "concurrency").groupBy("concurrency").agg(
-        *[F.max(F.when(F.col("_rank") == F.col(f"_k{p}"), F.col("latency_us"))).alias(f"p{p}_us")
-          for p in PERCENTILES])
+    picks = exact_percentiles(per.where("complete"), "concurrency", "latency_us", PERCENTILES)
     out = summary.join(picks, "concurrency", "left")
     throughput = F.try_divide(F.col("_n_complete").cast("double"), F.nullif(F.col("_span_s"), F.lit(0.0)))
     return out.select(

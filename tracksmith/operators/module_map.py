@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tracksmith import schemas
 from tracksmith.functions import geometry as geo
 from tracksmith.operators.broadcast import broadcast_if_bounded
+from tracksmith.operators.skew import DEFAULT_HOT_ROWS, salt_join_sides
 from tracksmith.operators.truth import map_learning_particles, particle_module_groups, target_particles
 
 WINDOW_PAIRS = (
@@ -73,22 +74,29 @@ def _within(value: Column, lo: Column, hi: Column) -> Column:
     return F.coalesce((value >= lo) & (value <= hi), F.lit(False))
 
 
-def candidate_doublets(nodes: DataFrame, module_map: DataFrame) -> DataFrame:
+def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """All directed hit pairs on map-linked modules that pass the widest windows.
 
     Returns (event_id, src, dst), both ends' module, r, z and phi (prefixed
     ``s_`` and ``d_``) and the doublet features (dr, dz, deta, dphi,
     phi_slope, z0, dydx, dzdr); columns a caller does not use are pruned by
-    the optimizer.  The pair
-    windows are a dimension table whose size is checked before broadcasting.
+    the optimizer.  The pair windows are a dimension table whose size is
+    checked before broadcasting.  Hits on modules no pair leads to are dropped
+    before the shuffle, and an (event, module) with more than ``hot_rows`` hits
+    (a noisy module) is spread over several tasks by salting.
     """
     windows = broadcast_if_bounded(pair_windows(module_map))
+    targets = broadcast_if_bounded(windows.select(F.col("q").alias("d_module_id")).distinct())
     src = _prefixed(nodes, "s_").join(windows, F.col("s_module_id") == F.col("p"))
-    dst = _prefixed(nodes, "d_").withColumnRenamed("event_id", "_e")
+    dst = (_prefixed(nodes, "d_").join(targets, "d_module_id", "left_semi")
+           .withColumnRenamed("event_id", "_e"))
+    src, dst = salt_join_sides(src, dst, ["_e", "d_module_id"], "d_hit_id", light_keys=["event_id", "q"],
+                               threshold=hot_rows)
+    dst = dst.withColumnRenamed("_salt", "_d_salt")
     joined = src.join(
         dst,
         (F.col("event_id") == F.col("_e")) & (F.col("q") == F.col("d_module_id"))
-        & (F.col("s_hit_id") != F.col("d_hit_id")),
+        & (F.col("_salt") == F.col("_d_salt")) & (F.col("s_hit_id") != F.col("d_hit_id")),
     )
     feats = geo.doublet_features("s_", "d_")
     joined = joined.withColumns(feats)

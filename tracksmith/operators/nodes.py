@@ -87,10 +87,15 @@ def enrich_hits(hits: DataFrame, particles: DataFrame, primary_barcode_limit: in
              .withColumn("primary", F.col("barcode") < primary_barcode_limit)
              .withColumn("nhits", F.coalesce("nhits", F.lit(0).cast("long")))
              .drop("barcode"))
-    out = (nodes.withColumn("region", region_label())
-           .withColumns(geo.hit_geometry())
-           .join(truth.where(F.col("particle_id") != 0), ["event_id", "particle_id"], "left"))
-    return out.select(*schemas.NODE_COLUMNS)
+    out = nodes.withColumn("region", region_label()).withColumns(geo.hit_geometry())
+    # Noise hits share particle 0, a key far heavier than any particle's: they
+    # skip the truth join (their particle columns are NULL) instead of
+    # meeting in one task.
+    signal = (out.where(F.col("particle_id") != 0)
+              .join(truth, ["event_id", "particle_id"], "left"))
+    noise = out.where(F.col("particle_id") == 0).withColumns(
+        {c: F.lit(None).cast(t) for c, t in truth.dtypes if c not in ("event_id", "particle_id")})
+    return signal.select(*schemas.NODE_COLUMNS).unionByName(noise.select(*schemas.NODE_COLUMNS))
 
 
 def event_inventory(raw_hits: DataFrame, raw_particles: DataFrame) -> DataFrame:
