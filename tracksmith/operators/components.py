@@ -42,26 +42,33 @@ def small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    if a.count() != b.count():
-        return False
-    return a.join(b, [E, "u", "v"], "left_anti").isEmpty()
+def is_star_forest(edges: DataFrame) -> bool:
+    """True when no node is both a leaf (u) and a centre (v) of the edges (u, v).
+
+    Large-star and small-star rounds keep every edge pointing from a larger
+    to a smaller node and never change connectivity, so once no centre is
+    itself a leaf, every component is one star around its smallest hit and
+    the labels are final.  One semi-join, stopped at its first row.
+    """
+    centres = edges.select(E, "v")
+    leaves = edges.select(E, F.col("u").alias("v"))
+    return centres.join(leaves, [E, "v"], "left_semi").isEmpty()
 
 
 def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(event_id, hit_id, root) for every hit with an edge; root is its component's smallest hit_id.
 
-    ``edges`` has columns (event_id, src, dst); direction is ignored.  Raises
+    ``edges`` has columns (event_id, src, dst); direction is ignored.  Each
+    round is cut from its lineage in the shared checkpoint folder.  Raises
     when the rounds do not converge, rather than returning partial labels.
     """
     cur = (edges.select(E, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
            .where(F.col("u") != F.col("v")).distinct())
     cur = cut_lineage(cur)
     for _ in range(max_rounds):
-        nxt = cut_lineage(small_star(large_star(cur)))
-        if _same_edges(nxt, cur):
+        if is_star_forest(cur):
             break
-        cur = nxt
+        cur = cut_lineage(small_star(large_star(cur)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     pairs = cur.select(E, F.col("u").alias("hit_id"), F.col("v").alias("root")).unionByName(
