@@ -265,3 +265,17 @@ def test_exact_percentiles_equal_sorting(spark, buckets):
         vals = sorted(v for k, v in rows if k == g)
         want = tuple(vals[max(1, -(-p * len(vals) // 100)) - 1] for p in (50, 90, 99))
         assert got[g] == want
+
+
+def test_salting_crowded_cells_changes_no_pair(spark):
+    rnd = np.random.default_rng(3)
+    # Made-up points: a crowded patch and a sparse background.
+    pts = np.vstack([rnd.uniform(0, 0.01, size=(120, 3)), rnd.uniform(0, 0.2, size=(80, 3))])
+    rows = [(1, i, 0.0, *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "event_id long, hit_id long, r2 double, v0 double, v1 double, v2 double")
+    plain = {(r.src, r.dst) for r in neighbours.all_radius_pairs(df, 3, 0.02).collect()}
+    salted = neighbours.all_radius_pairs(df, 3, 0.02, hot_rows=10).collect()
+    assert len(salted) == len(plain) and {(r.src, r.dst) for r in salted} == plain
+    knn = {(r.src, r.dst) for r in neighbours.radius_neighbour_edges(df, 3, 0.02, 5).collect()}
+    knn_salted = {(r.src, r.dst) for r in neighbours.radius_neighbour_edges(df, 3, 0.02, 5, hot_rows=10).collect()}
+    assert knn == knn_salted
