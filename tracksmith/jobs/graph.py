@@ -57,6 +57,11 @@ def event_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return node_ops.event_inventory(tables.read_hits(spark, data_dir), tables.read_particles(spark, data_dir))
 
 
+def noisy_modules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy and noise share of every sensor module, flagging noisy ones to mask."""
+    return node_ops.module_occupancy(common.nodes(spark, data_dir))
+
+
 def true_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truth graph of every particle, module group by module group."""
     return truth.true_edges(common.valid_hits(spark, data_dir), common.particles(spark, data_dir))

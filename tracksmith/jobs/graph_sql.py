@@ -320,3 +320,16 @@ SELECT event_id, hit_id,
            + list_sum(list_transform(range(1, 4), lambda i: m[i] * wn[(i - 1) * 8 + j]))) AS h
 FROM x
 """
+
+NOISY_MODULES_SQL = with_(*FOUNDATION, NODES) + """,
+per AS (
+    SELECT module_id, count(DISTINCT event_id) AS n_events, count(*) AS n_hits,
+           count(*) FILTER (WHERE particle_id = 0) AS n_noise_hits
+    FROM nodes GROUP BY module_id
+),
+mean AS (SELECT sum(n_hits) / sum(n_events) AS m FROM per)
+SELECT module_id, n_events, n_hits, n_noise_hits, n_noise_hits / n_hits AS noise_fraction,
+       n_hits / n_events AS hits_per_event, (n_hits / n_events) / m AS occupancy_ratio,
+       n_noise_hits / n_hits >= 0.5 AND (n_hits / n_events) / m >= 10 AS noisy
+FROM per, mean
+"""

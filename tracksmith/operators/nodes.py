@@ -127,3 +127,28 @@ def event_inventory(raw_hits: DataFrame, raw_particles: DataFrame) -> DataFrame:
             .select("event_id", "n_rows", "n_invalid", "n_hits", "n_noise_hits", "n_shared_hits",
                     F.coalesce("n_particles", zero).alias("n_particles"),
                     F.coalesce("n_unknown_particles", zero).alias("n_unknown_particles")))
+
+
+def module_occupancy(nodes: DataFrame, min_noise_fraction: float = 0.5, min_occupancy_ratio: float = 10.0) -> DataFrame:
+    """Per sensor module: events, hits, noise hits and how crowded it is against the average module.
+
+    ``nodes`` is the node table (one row per hit, particle 0 for noise).
+    ``occupancy_ratio`` compares the module's hits per event with the hits per
+    (module, event) over all modules; a module is ``noisy`` when at least
+    ``min_noise_fraction`` of its hits are noise and it is at least
+    ``min_occupancy_ratio`` times as crowded as the average.  Such modules
+    (a hot pixel sensor, say) are candidates for masking before graph
+    construction, where they dominate the pair count.
+    """
+    per_event = nodes.groupBy("module_id", "event_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("particle_id") == 0).alias("_noise"))
+    per = per_event.groupBy("module_id").agg(
+        F.count(F.lit(1)).alias("n_events"), F.sum("_n").alias("n_hits"), F.sum("_noise").alias("n_noise_hits"))
+    mean = per.agg((F.sum("n_hits") / F.sum("n_events")).alias("m")).first()["m"]
+    out = per.select(
+        "module_id", "n_events", "n_hits", "n_noise_hits",
+        (F.col("n_noise_hits") / F.col("n_hits")).alias("noise_fraction"),
+        (F.col("n_hits") / F.col("n_events")).alias("hits_per_event"))
+    out = out.withColumn("occupancy_ratio", F.col("hits_per_event") / F.lit(float(mean or 1.0)))
+    return out.withColumn("noisy", (F.col("noise_fraction") >= min_noise_fraction)
+                          & (F.col("occupancy_ratio") >= min_occupancy_ratio))
