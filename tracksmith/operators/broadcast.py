@@ -43,12 +43,22 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return max(8, _type_bytes(df.schema))
 
 
-def broadcast_if_bounded(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast of ``df`` when its estimated size is at most ``max_bytes``.
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, growth: int = 1) -> bool:
+    """Whether ``df``, or a table derived from it with at most ``growth`` times its rows
+    and no wider rows, is small enough to broadcast.
 
     Counting stops one row past the limit, so the check costs no more than
     reading that many rows.
     """
-    max_rows = max(1, max_bytes // estimated_row_bytes(df))
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    max_rows = max(1, max_bytes // (estimated_row_bytes(df) * growth))
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` with a broadcast hint when ``small`` (a bound checked by :func:`fits_broadcast`)."""
+    return F.broadcast(df) if small else df
+
+
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast of ``df`` when its estimated size is at most ``max_bytes``."""
+    return broadcast_if(df, fits_broadcast(df, max_bytes))

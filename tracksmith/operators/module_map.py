@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracksmith import schemas
 from tracksmith.functions import geometry as geo
-from tracksmith.operators.broadcast import broadcast_if_bounded
+from tracksmith.operators.broadcast import broadcast_if, broadcast_if_bounded, fits_broadcast
 from tracksmith.operators.skew import DEFAULT_HOT_ROWS, salt_join_sides
 from tracksmith.operators.truth import map_learning_particles, particle_module_groups, target_particles
 
@@ -74,7 +74,8 @@ def _within(value: Column, lo: Column, hi: Column) -> Column:
     return F.coalesce((value >= lo) & (value <= hi), F.lit(False))
 
 
-def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+                       small_map: bool | None = None) -> DataFrame:
     """All directed hit pairs on map-linked modules that pass the widest windows.
 
     Returns (event_id, src, dst), both ends' module, r, z and phi (prefixed
@@ -85,8 +86,12 @@ def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int =
     before the shuffle, and an (event, module) with more than ``hot_rows`` hits
     (a noisy module) is spread over several tasks by salting.
     """
-    windows = broadcast_if_bounded(pair_windows(module_map))
-    targets = broadcast_if_bounded(windows.select(F.col("q").alias("d_module_id")).distinct())
+    if small_map is None:
+        small_map = fits_broadcast(module_map, growth=2)
+    # Pair windows have at most two rows per map row and no wider rows, so
+    # the map's size bounds theirs and that of the linked modules.
+    windows = broadcast_if(pair_windows(module_map), small_map)
+    targets = broadcast_if(windows.select(F.col("q").alias("d_module_id")).distinct(), small_map)
     src = _prefixed(nodes, "s_").join(windows, F.col("s_module_id") == F.col("p"))
     dst = (_prefixed(nodes, "d_").join(targets, "d_module_id", "left_semi")
            .withColumnRenamed("event_id", "_e"))
@@ -122,8 +127,9 @@ def module_map_triplets(nodes: DataFrame, module_map: DataFrame) -> DataFrame:
     outer hit on the row's third module; both edges of every accepted triplet
     are emitted once.
     """
-    d = candidate_doublets(nodes, module_map)
-    rows = broadcast_if_bounded(module_map.select(*schemas.MODULE_MAP_COLUMNS))
+    small_map = fits_broadcast(module_map, growth=2)
+    d = candidate_doublets(nodes, module_map, small_map=small_map)
+    rows = broadcast_if(module_map.select(*schemas.MODULE_MAP_COLUMNS), small_map)
     ab = d.join(rows, (F.col("s_module_id") == F.col("module1")) & (F.col("d_module_id") == F.col("module2")))
     keep12 = F.lit(True)
     for f in schemas.DOUBLET_FEATURES:
