@@ -279,3 +279,27 @@ def test_salting_crowded_cells_changes_no_pair(spark):
     knn = {(r.src, r.dst) for r in neighbours.radius_neighbour_edges(df, 3, 0.02, 5).collect()}
     knn_salted = {(r.src, r.dst) for r in neighbours.radius_neighbour_edges(df, 3, 0.02, 5, hot_rows=10).collect()}
     assert knn == knn_salted
+
+
+def test_event_csv_files_read_back(spark, tiny, scratch_dir):
+    from tracksmith.sources.hits import read_hit_csv, read_particle_csv
+    hits = read_table(spark, tiny, "hits").where(F.col("z").isNotNull() & ~F.isnan("z"))
+    events = [r.event_id for r in hits.select("event_id").distinct().collect()]
+    for e in events:
+        part = hits.where(F.col("event_id") == e).drop("event_id").toPandas()
+        part = part.astype({c: "Int64" for c, t in hits.dtypes if t == "bigint" and c != "event_id"})
+        part.to_csv(os.path.join(scratch_dir, f"event{e:09d}-truth.csv"), index=False)
+    back = read_hit_csv(spark, os.path.join(scratch_dir, "event*-truth.csv"))
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(
+        map(repr, map(tuple, hits.select(*back.columns).collect())))
+    parts = read_table(spark, tiny, "particles").where(F.col("event_id") == events[0]).drop("event_id").toPandas()
+    parts.to_csv(os.path.join(scratch_dir, f"event{events[0]:09d}-particles.csv"), index=False)
+    assert read_particle_csv(spark, os.path.join(scratch_dir, "event*-particles.csv")).count() == len(parts)
+
+
+def test_event_csv_with_other_column_order_fails(spark, tiny, scratch_dir):
+    from tracksmith.sources.hits import read_hit_csv
+    pdf = read_table(spark, tiny, "hits").limit(5).drop("event_id").toPandas()
+    pdf[list(reversed(pdf.columns))].to_csv(os.path.join(scratch_dir, "event000000001-truth.csv"), index=False)
+    with pytest.raises(Exception):
+        read_hit_csv(spark, os.path.join(scratch_dir, "event*-truth.csv")).collect()

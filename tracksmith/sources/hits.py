@@ -89,25 +89,27 @@ def merge_particle_copies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, quarantine
 
 
-def read_hit_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read ``event<9 digits>-truth.csv`` files by header into the typed hit layout.
-
-    Columns are bound by header name, not by position, then cast; extra
-    columns in the files are ignored.  ``event_id`` comes from the file name.
+def _read_event_csv(spark: SparkSession, paths: str | list[str], columns: list[tuple[str, T.DataType]],
+                    kind: str) -> DataFrame:
+    """Read ``event<9 digits>-<kind>.csv`` files with a declared schema, checked against each header.
+
+    With ``enforceSchema`` off, Spark compares every file's header with the
+    declared column names and fails on a file whose columns are named or
+    ordered differently, instead of silently reading its values into the
+    wrong columns.  ``event_id`` comes from the file name.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    event = F.regexp_extract(F.col("_metadata.file_name"), r"event(\d{9})-truth\.csv$", 1)
-    return df.select(
-        event.cast(T.LongType()).alias("event_id"),
-        *[F.col(n).cast(t).alias(n) for n, t in schemas.HIT_COLUMNS],
-    )
+    schema = T.StructType([T.StructField(n, t) for n, t in columns])
+    df = (spark.read.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+          .schema(schema).csv(paths))
+    event = F.regexp_extract(F.col("_metadata.file_name"), rf"event(\d{{9}})-{kind}\.csv$", 1)
+    return df.select(event.cast(T.LongType()).alias("event_id"), *[n for n, _ in columns])
+
+
+def read_hit_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw hit rows from ``event<9 digits>-truth.csv`` files, in the typed hit layout."""
+    return _read_event_csv(spark, paths, schemas.HIT_COLUMNS, "truth")
 
 
 def read_particle_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read ``event<9 digits>-particles.csv`` files by header into the typed particle layout."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    event = F.regexp_extract(F.col("_metadata.file_name"), r"event(\d{9})-particles\.csv$", 1)
-    return df.select(
-        event.cast(T.LongType()).alias("event_id"),
-        *[F.col(n).cast(t).alias(n) for n, t in schemas.PARTICLE_COLUMNS],
-    )
+    """Raw particle rows from ``event<9 digits>-particles.csv`` files, in the typed particle layout."""
+    return _read_event_csv(spark, paths, schemas.PARTICLE_COLUMNS, "particles")
