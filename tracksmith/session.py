@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "tracksmith.output.dir"
 SHIPPED_KEY = "tracksmith.package.shipped"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, app_name: str = "tracksmith",
@@ -37,6 +39,9 @@ def build_session(master: str | None = None, app_name: str = "tracksmith",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Streaming state (per-request log states) grows with the data;
+        # RocksDB keeps it on local disk instead of executor memory.
+        .config(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
