@@ -209,7 +209,7 @@ def _weights(spark, data_dir):
 
 def test_embeddings_have_unit_length(spark, tiny):
     from tracksmith.jobs.networks import embed_hits
-    for r in embed_hits(spark, tiny).limit(200).collect():
+    for r in embed_hits(spark, tiny).collect():
         assert r.embedding is None or math.isclose(sum(v * v for v in r.embedding), 1.0, rel_tol=1e-9)
 
 
