@@ -35,9 +35,11 @@ def track_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks per (run, event), 0 for events of the hit table a run has no tracks for."""
-    tracks = parsed_tracks(spark, data_dir)
-    events = common.hit_events(spark, data_dir).unionByName(tracks.select("event_id")).distinct()
-    runs = tracks.select(F.collect_set("run")).scalar()
+    lines = tables.read_table(spark, data_dir, "track_lines")
+    tracks = track_files.parse_track_lines(lines)[0]
+    events = common.hit_events(spark, data_dir).unionByName(lines.select("event_id")).distinct()
+    # The distinct run names (a handful) come to the driver and fan out as a literal array.
+    runs = lines.select(F.collect_set("run")).scalar()
     grid = events.withColumn("run", F.explode(runs))
     n = tracks.groupBy("run", "event_id").agg(F.count(F.lit(1)).alias("n_tracks"))
     return grid.join(n, ["run", "event_id"], "left").select(
