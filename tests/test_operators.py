@@ -303,3 +303,9 @@ def test_event_csv_with_other_column_order_fails(spark, tiny, scratch_dir):
     pdf[list(reversed(pdf.columns))].to_csv(os.path.join(scratch_dir, "event000000001-truth.csv"), index=False)
     with pytest.raises(Exception):
         read_hit_csv(spark, os.path.join(scratch_dir, "event*-truth.csv")).collect()
+
+
+def test_packing_unknown_hardware_fails(spark, tiny):
+    hits = common.valid_hits(spark, tiny).limit(3).withColumn("hardware", F.lit("GHOST"))
+    with pytest.raises(Exception):
+        packed.pack_events(hits, common.particles(spark, tiny)).collect()
