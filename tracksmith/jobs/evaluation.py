@@ -59,3 +59,9 @@ def match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_efficiency_by_pt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking efficiency of each stored run per target pt bin."""
     return metrics.track_efficiency_by_pt(*_matching_inputs(spark, data_dir))
+
+
+def track_purity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored track: its best-matching particle, purity and whether the two match."""
+    tracks, att, nhits, _ = _matching_inputs(spark, data_dir)
+    return metrics.track_purity(tracks, att, nhits)

@@ -163,3 +163,18 @@ FROM tb, runs
 WHERE tb.pt_lo IS NOT NULL
 GROUP BY runs.run, tb.pt_lo
 """
+
+TRACK_PURITY_SQL = with_(*FOUNDATION, TARGETS, _MATCHES) + """,
+best AS (
+    SELECT run, event_id, track_id, particle_id AS best_particle_id, shared AS n_shared FROM (
+        SELECT *, row_number() OVER (PARTITION BY run, event_id, track_id ORDER BY shared DESC, particle_id) AS k
+        FROM shared)
+    WHERE k = 1
+)
+SELECT t.run, t.event_id, t.track_id, t.tsize AS n_hits, b.best_particle_id, coalesce(b.n_shared, 0) AS n_shared,
+       coalesce(b.n_shared, 0) / t.tsize AS purity,
+       coalesce(coalesce(b.n_shared, 0) > 0.5 * t.tsize AND coalesce(b.n_shared, 0) > 0.5 * n.nhits, false) AS matched
+FROM tsize t
+LEFT JOIN best b USING (run, event_id, track_id)
+LEFT JOIN nhits n ON n.event_id = t.event_id AND n.particle_id = b.best_particle_id
+"""
