@@ -309,3 +309,25 @@ def test_packing_unknown_hardware_fails(spark, tiny):
     hits = common.valid_hits(spark, tiny).limit(3).withColumn("hardware", F.lit("GHOST"))
     with pytest.raises(Exception):
         packed.pack_events(hits, common.particles(spark, tiny)).collect()
+
+
+def test_purity_by_eta_counts_every_track_once(spark):
+    from tracksmith.operators import metrics
+
+    # Four tracks of one run: a clean one, a half-noise one, a noise-only one
+    # (no best particle) and one whose particle has a NaN pseudorapidity;
+    # a fifth track's particle is missing from the particle table.
+    purity = spark.createDataFrame(
+        [("r", 1, 1, 4, 10, 4, 1.0, True), ("r", 1, 2, 4, 11, 2, 0.5, False),
+         ("r", 1, 3, 3, None, 0, 0.0, False), ("r", 1, 4, 3, 12, 3, 1.0, True),
+         ("r", 2, 1, 3, 99, 3, 1.0, True)],
+        "run string, event_id long, track_id long, n_hits long, best_particle_id long, n_shared long, "
+        "purity double, matched boolean")
+    particles = spark.createDataFrame(
+        [(1, 10, 0.2), (1, 11, 0.4), (1, 12, float("nan"))], "event_id long, particle_id long, eta_particle double")
+    rows = {r["eta_lo"]: r for r in metrics.track_purity_by_eta(purity, particles).collect()}
+    assert set(rows) == {0.0, None}
+    assert (rows[0.0]["n_tracks"], rows[0.0]["n_matched"], rows[0.0]["mean_purity"]) == (2, 1, 0.75)
+    assert rows[0.0]["eta_hi"] == 0.5 and rows[0.0]["match_rate"] == 0.5
+    assert (rows[None]["n_tracks"], rows[None]["n_matched"]) == (3, 2)
+    assert sum(r["n_tracks"] for r in rows.values()) == purity.count()

@@ -65,3 +65,8 @@ def track_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored track: its best-matching particle, purity and whether the two match."""
     tracks, att, nhits, _ = _matching_inputs(spark, data_dir)
     return metrics.track_purity(tracks, att, nhits)
+
+
+def track_purity_by_eta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean purity and match rate of every stored run's tracks, per eta bin of their best particle."""
+    return metrics.track_purity_by_eta(track_purity(spark, data_dir), common.particles(spark, data_dir))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tracksmith.jobs.graph_sql import CANDIDATES
-from tracksmith.jobs.sql_views import FOUNDATION, GROUPS, STAND_IN_SCORES, TARGETS, TRUE_EDGES, with_
+from tracksmith.jobs.sql_views import FOUNDATION, GROUPS, PARTICLES_MERGED, STAND_IN_SCORES, TARGETS, TRUE_EDGES, with_
 from tracksmith.jobs.tracks_sql import PARSED_TRACKS
 
 # Particle pt bins in MeV: [1000, 2000), [2000, 5000), ..., [50000, inf).
@@ -178,3 +178,19 @@ FROM tsize t
 LEFT JOIN best b USING (run, event_id, track_id)
 LEFT JOIN nhits n ON n.event_id = t.event_id AND n.particle_id = b.best_particle_id
 """
+
+TRACK_PURITY_BY_ETA_SQL = with_(PARTICLES_MERGED) + f""",
+per_track AS (
+{TRACK_PURITY_SQL}
+),
+binned AS (
+    SELECT t.*, CASE WHEN isfinite(p.eta_particle) THEN floor(p.eta_particle / 0.5) * 0.5 END AS eta_lo
+    FROM per_track t
+    LEFT JOIN particles_merged p ON p.event_id = t.event_id AND p.particle_id = t.best_particle_id
+)
+SELECT run, CAST(eta_lo AS DOUBLE) AS eta_lo, CAST(eta_lo + 0.5 AS DOUBLE) AS eta_hi, count(*) AS n_tracks,
+       avg(purity) AS mean_purity, count(*) FILTER (WHERE matched) AS n_matched,
+       count(*) FILTER (WHERE matched) / count(*) AS match_rate
+FROM binned
+GROUP BY run, eta_lo
+"""
