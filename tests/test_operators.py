@@ -85,8 +85,21 @@ def test_radius_neighbours_equal_brute_force(spark):
                 a, b = sorted([(i % 5, i), (j % 5, j)])
                 want.add((a[1], b[1]))
     assert got == want
-    limited = neighbours.radius_neighbour_edges(df, 3, 0.02, 2).collect()
-    assert {(r.src, r.dst) for r in limited} <= want
+    unlimited = neighbours.radius_neighbour_edges(df, 3, 0.02).collect()
+    assert len(unlimited) == len(want) and {(r.src, r.dst) for r in unlimited} == want
+    for k in (2, 1000):
+        # A pair stays when it is among the k nearest of either end (ties by hit id).
+        kept = set()
+        for i in range(len(pts)):
+            near = sorted((np.linalg.norm(pts[i] - pts[j]), j) for j in range(len(pts))
+                          if j != i and np.linalg.norm(pts[i] - pts[j]) <= 0.02)[:k]
+            for _, j in near:
+                a, b = sorted([(i % 5, i), (j % 5, j)])
+                kept.add((a[1], b[1]))
+        # A zero byte limit takes the path that ranks every pair.
+        for limit in (64 << 20, 0):
+            limited = neighbours.radius_neighbour_edges(df, 3, 0.02, k, max_broadcast_bytes=limit).collect()
+            assert len(limited) == len(kept) and {(r.src, r.dst) for r in limited} == kept
 
 
 def test_pack_and_unpack_round_trip(spark, tiny):
