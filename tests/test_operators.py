@@ -344,3 +344,17 @@ def test_purity_by_eta_counts_every_track_once(spark):
     assert rows[0.0]["eta_hi"] == 0.5 and rows[0.0]["match_rate"] == 0.5
     assert (rows[None]["n_tracks"], rows[None]["n_matched"]) == (3, 2)
     assert sum(r["n_tracks"] for r in rows.values()) == purity.count()
+
+
+def test_quality_by_length_groups_every_track(spark):
+    from tracksmith.operators import metrics
+
+    purity = spark.createDataFrame(
+        [("a", 1, 1, 3, 0.5, False), ("a", 1, 2, 3, 1.0, True), ("a", 2, 1, 9, 1.0, True),
+         ("b", 1, 1, 3, 0.0, False)],
+        "run string, event_id long, track_id long, n_hits long, purity double, matched boolean")
+    rows = {(r["run"], r["n_hits"]): r for r in metrics.track_quality_by_length(purity).collect()}
+    assert set(rows) == {("a", 3), ("a", 9), ("b", 3)}
+    assert (rows[("a", 3)]["n_tracks"], rows[("a", 3)]["n_matched"], rows[("a", 3)]["fake_rate"]) == (2, 1, 0.5)
+    assert rows[("a", 3)]["mean_purity"] == 0.75
+    assert rows[("b", 3)]["fake_rate"] == 1.0 and rows[("a", 9)]["fake_rate"] == 0.0

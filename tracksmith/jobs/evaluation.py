@@ -70,3 +70,8 @@ def track_purity(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_purity_by_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean purity and match rate of every stored run's tracks, per eta bin of their best particle."""
     return metrics.track_purity_by_eta(track_purity(spark, data_dir), common.particles(spark, data_dir))
+
+
+def track_quality_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fake rate and mean purity of every stored run's tracks per track length."""
+    return metrics.track_quality_by_length(track_purity(spark, data_dir))

@@ -194,3 +194,12 @@ SELECT run, CAST(eta_lo AS DOUBLE) AS eta_lo, CAST(eta_lo + 0.5 AS DOUBLE) AS et
 FROM binned
 GROUP BY run, eta_lo
 """
+
+TRACK_QUALITY_BY_LENGTH_SQL = f"""WITH per_track AS (
+{TRACK_PURITY_SQL}
+)
+SELECT run, n_hits, count(*) AS n_tracks, count(*) FILTER (WHERE matched) AS n_matched,
+       1 - count(*) FILTER (WHERE matched) / count(*) AS fake_rate, avg(purity) AS mean_purity
+FROM per_track
+GROUP BY run, n_hits
+"""
