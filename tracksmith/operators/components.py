@@ -43,16 +43,18 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both a leaf (u) and a centre (v) of the edges (u, v).
+    """True when every leaf (u) has exactly one centre (v) that is no leaf itself.
 
     Large-star and small-star rounds keep every edge pointing from a larger
-    to a smaller node and never change connectivity, so once no centre is
-    itself a leaf, every component is one star around its smallest hit and
-    the labels are final.  One semi-join, stopped at its first row.
+    to a smaller node and never change connectivity.  Once each leaf has a
+    single centre and no centre is a leaf, every component is one star around
+    its smallest hit and the labels are final.  A leaf with two centres still
+    joins two stars that belong together, so both conditions are needed.
     """
-    centres = edges.select(E, "v")
-    leaves = edges.select(E, F.col("u").alias("v"))
-    return centres.join(leaves, [E, "v"], "left_semi").isEmpty()
+    roles = edges.select(E, F.col("u").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        edges.select(E, F.col("v").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre")))
+    counts = roles.groupBy(E, "node").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    return counts.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty()
 
 
 def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:

@@ -42,6 +42,8 @@ def build_session(master: str | None = None, app_name: str = "tracksmith",
         # Streaming state (per-request log states) grows with the data;
         # RocksDB keeps it on local disk instead of executor memory.
         .config(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+        # Checkpoints of finished rounds are removed once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
