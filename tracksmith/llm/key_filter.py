@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BITS = 1 << 27
-MIN_BITS = 1 << 20
+MIN_BITS = 1 << 23
 BUCKET_BITS = 32_768
 
 

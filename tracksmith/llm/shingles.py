@@ -43,20 +43,27 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, offsets): text i has the words offsets[i] to offsets[i + 1]."""
+def word_places(texts: list[str | None], separator: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes of all texts, first byte of each word, byte after it, offsets).
+
+    Text i has the words offsets[i] to offsets[i + 1]; ``separator`` marks the
+    byte values between words.
+    """
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     sizes = np.fromiter((len(p) + 1 for p in parts), dtype=np.int64, count=len(parts))
-    data = np.frombuffer(b" ".join(parts) + b" ", dtype=np.uint8)
-    begin = np.concatenate(([0], np.cumsum(sizes)))
-    space = _IS_SPACE[data]
-    before = np.concatenate(([True], space[:-1]))
-    starts = np.flatnonzero(before & ~space)
-    ends = np.flatnonzero(space & ~before)
+    data = np.frombuffer(b"\n".join(parts) + b"\n", dtype=np.uint8)
+    between = separator[data]
+    before = np.concatenate(([True], between[:-1]))
+    starts = np.flatnonzero(before & ~between)
+    ends = np.flatnonzero(between & ~before)
+    return data, starts, ends, np.searchsorted(starts, np.concatenate(([0], np.cumsum(sizes))))
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every word, with A-Z read as a-z."""
     up, down = _power_tables(len(data))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[: len(data)])))
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return hashes, np.searchsorted(starts, begin)
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -92,6 +99,7 @@ def blocks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 def text_words(texts: list[str | None]) -> Iterator[np.ndarray]:
     """Word hashes of each text in turn."""
     for a, b in blocks(texts):
-        hashes, offsets = word_hashes(texts[a:b])
+        data, starts, ends, offsets = word_places(texts[a:b])
+        hashes = hash_words(data, starts, ends)
         for i in range(b - a):
             yield hashes[offsets[i]: offsets[i + 1]]
