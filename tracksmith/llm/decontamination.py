@@ -50,6 +50,15 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
+def _lowered(text: str | None) -> str:
+    """Lower case, leaving out letters whose lower case has another length in UTF-8."""
+    text = text or ""
+    lower, size = text.lower(), lambda t: len(t.encode("utf-8", "surrogatepass"))
+    if size(lower) == size(text) and len(lower) == len(text):
+        return lower
+    return "".join(c.lower() if size(c.lower()) == size(c) else c for c in text)
+
+
 def templates(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(template word hashes, slot values) of each text; the value of a literal word is 0.
 
@@ -57,7 +66,9 @@ def templates(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]
     """
     for a, b in blocks(texts):
         data, starts, ends, offsets = word_places(texts[a:b], _SEPARATOR)
-        hashes = hash_words(data, starts, ends)
+        # Same places as in ``data``, which keeps the case that tells names.
+        lower = "\n".join(map(_lowered, texts[a:b])) + "\n"
+        hashes = hash_words(np.frombuffer(lower.encode("utf-8", "surrogatepass"), dtype=np.uint8), starts, ends)
         digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
         stops = np.concatenate(([0], np.cumsum(_SENTENCE_END[data])))
         number = digits[ends] - digits[starts] == ends - starts
