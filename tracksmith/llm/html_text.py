@@ -137,7 +137,8 @@ def fold(tokens: list[str]) -> tuple[tuple[str, ...], list[int]]:
     return tuple(out), where
 
 
-def slots_inside(stream: tuple[str, ...]) -> list[bool | None]:
+@lru_cache(maxsize=10_000)
+def slots_inside(stream: tuple[str, ...]) -> tuple[bool | None, ...]:
     """For each token: None unless it is a slot, else whether the slot lies in the article.
 
     A page without a marked article counts as one as a whole, but for the
@@ -168,7 +169,7 @@ def slots_inside(stream: tuple[str, ...]) -> list[bool | None]:
             inside = (tag, 1)
         if skip is None and not closing and token.endswith("-"):
             skip = (tag, 1)
-    return out
+    return tuple(out)
 
 
 def align(template: tuple[str, ...], stream: tuple[str, ...]) -> tuple[str, ...]:
@@ -184,7 +185,7 @@ def align(template: tuple[str, ...], stream: tuple[str, ...]) -> tuple[str, ...]
     return tuple(out)
 
 
-def template_decisions(template: tuple[str, ...], stream: tuple[str, ...]) -> list[bool | None]:
+def template_decisions(template: tuple[str, ...], stream: tuple[str, ...]) -> tuple[bool | None, ...]:
     """Whether each slot of ``stream`` lies in the article.
 
     A page that marks its article is taken at its word; on others each slot
@@ -192,11 +193,11 @@ def template_decisions(template: tuple[str, ...], stream: tuple[str, ...]) -> li
     """
     if any(t.rstrip("*").endswith("+") for t in stream):
         return slots_inside(stream)
-    own, known = slots_inside(stream), slots_inside(template)
+    own, known = list(slots_inside(stream)), slots_inside(template)
     matcher = SequenceMatcher(None, [t.rstrip("*?") for t in template], [t.rstrip("*?") for t in stream], autojunk=False)
     for a, b, n in matcher.get_matching_blocks():
         own[b: b + n] = known[a: a + n]
-    return own
+    return tuple(own)
 
 
 def _merge(streams: list[tuple[str, ...]], counts: list[int]) -> tuple[str, ...]:
@@ -242,14 +243,13 @@ def _changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["key", "mask"])
 
 
-def _article(texts: list[str], tokens: list[str], where: list[int], inside: list[bool | None] | str) -> str:
+def _article(texts: list[str], tokens: list[str], where: list[int], inside: tuple[bool | None, ...] | str) -> str:
     slots = (where[i] for i, t in enumerate(tokens) if t == SLOT)
     return " ".join(text for text, k in zip(texts, slots) if inside[k] in (True, "1"))
 
 
 def _extract(bits):
     names = ["page_id", "url", "key", "html", "text"]
-    inside = lru_cache(maxsize=10_000)(slots_inside)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,7 +261,7 @@ def _extract(bits):
                 changed = bool(may_contain(bits.value, np.array([key]))[0])
                 keys.append(key if changed else None)
                 pages.append(html if changed else None)
-                texts.append(_article(slots, tokens, where, inside(stream)))
+                texts.append(_article(slots, tokens, where, slots_inside(stream)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.int64()), pa.array(pages, pa.string()),
                                               pa.array(texts, pa.string())], names=names)
 
