@@ -8,16 +8,15 @@ come from a logistic regression without intercept on feature differences of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksmith.llm.shingles import text_words, window_hashes
-from tracksmith.llm.tables import read_table, stored
+from tracksmith.llm.tables import read_table
 from tracksmith.session import ship_package
 
 #: Labelled documents used for fitting at most, and preference pairs drawn from them.
@@ -63,10 +62,9 @@ class Ranking:
     weights: tuple[float, ...]
     cutoff: float
 
-    def score(self, features: str) -> Column:
-        """Score between 0 and 1, which is CUTOFF_SCORE at the cut-off."""
-        value = sum((F.lit(float(w)) * F.col(features)[k] for k, w in enumerate(self.weights)), F.lit(0.0)) - F.lit(float(self.cutoff))
-        odds = F.lit(CUTOFF_SCORE / (1 - CUTOFF_SCORE)) * F.exp(F.least(F.greatest(value, F.lit(-30.0)), F.lit(30.0)))
+    def score(self, features: np.ndarray) -> np.ndarray:
+        """Scores between 0 and 1, which are CUTOFF_SCORE at the cut-off."""
+        odds = CUTOFF_SCORE / (1 - CUTOFF_SCORE) * np.exp(np.clip(features @ np.array(self.weights) - self.cutoff, -30, 30))
         return odds / (1 + odds)
 
 
@@ -107,41 +105,57 @@ def fit_ranking(features: np.ndarray, labels: np.ndarray) -> Ranking:
     return Ranking(tuple(w), best_quantile(features @ w, labels))
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, whole.num_rows, 512):
-            batch = whole.slice(start, 512)
-            rows = text_features(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(rows), pa.list_(pa.float64()))], names=["doc_id", "features"])
-
-
 def held_out(doc_id: Column) -> Column:
     """A fifth of the ids, chosen by checksum, whose labels are never learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def learn_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Ranking:
+    """Fit on the documents whose quality ``labels`` tells: 1 for good, 0 for poor ones.
+
+    At most ``max_labelled`` labels outside the held-out fifth are used, those
+    with the smallest hashes of their ids.
+    """
+    known = (labels.select("doc_id", "quality").where("quality in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id")))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
+    features = F.pandas_udf(lambda texts: pd.Series(list(_in_parts(texts, text_features))), "array<double>")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(features("text").alias("features"), "quality")
+              .limit(2 * max_labelled).collect())
+    return fit_ranking(np.array([r["features"] for r in sample]).reshape(-1, len(FEATURES)),
+                       np.array([r["quality"] for r in sample], dtype=int))
+
+
+def _in_parts(texts: pd.Series, step) -> np.ndarray:
+    """``step`` applied to a few hundred texts at a time, to bound the memory in use."""
+    parts = [step(texts.iloc[i: i + 512].tolist()) for i in range(0, len(texts), 512)]
+    return np.concatenate(parts) if parts else np.empty(0)
+
+
+def quality_score(text: Column | str, ranking: Ranking) -> Column:
+    """Score of a text column; null texts are scored as empty ones."""
+    return F.pandas_udf(lambda texts: pd.Series(_in_parts(texts, lambda part: ranking.score(text_features(part))), dtype=float), "double")(text)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``docs``.
 
-    ``labels`` holds (doc_id, quality) with 1 for good documents.  At most
-    ``max_labelled`` labels outside the held-out fifth are learnt from, those
-    with the smallest hashes of their ids.  Null texts are scored as empty
-    ones, rows with null ids are scored too, repeated rows get equal scores,
-    and columns other than the id and the text are ignored.
+    ``predicted`` is 1 from CUTOFF_SCORE on.  Rows with null or repeated ids are
+    scored by their texts like all others; without labels of both kinds every
+    text passes; columns other than the id and the text are ignored.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(rows.mapInArrow(_features, "doc_id long, features array<double>"), "text_features")
-    known = (labels.select("doc_id", "quality").where("quality is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    sample = described.join(F.broadcast(known), "doc_id").select("features", "quality").limit(2 * max_labelled).collect()
-    features = np.array([r["features"] for r in sample]).reshape(-1, len(FEATURES))
-    ranking = fit_ranking(features, np.array([r["quality"] for r in sample], dtype=int))
-    score = ranking.score("features")
-    return (described.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    ranking = learn_ranking(docs, labels)
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score("text", ranking).alias("score"))
             .withColumn("predicted", (F.col("score") >= CUTOFF_SCORE).cast("int")))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is predicted to be good, with all their columns."""
+    ship_package(docs.sparkSession)
+    ranking = learn_ranking(docs, labels)
+    return docs.where(quality_score("text", ranking) >= CUTOFF_SCORE)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels table."""
     return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
