@@ -40,7 +40,7 @@ TREES = 36
 DEPTH = 5
 COLUMNS = TREES * DEPTH
 DEEPER = 8
-MAX_SKETCH_DISTANCE = 42
+PARITY_WORDS = 16
 SHINGLES_AT_ONCE = 1 << 16
 
 _MASKS = mix(np.arange(1000, 1000 + COLUMNS, dtype=np.uint64))
@@ -79,17 +79,19 @@ def forest_entries(signature: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketches(signature: np.ndarray) -> np.ndarray:
-    """Three 64-bit words per text holding one bit of each signature column."""
-    bits = np.zeros((len(signature), 192), dtype=np.uint8)
-    bits[:, :COLUMNS] = (signature >> np.uint64(9)) & np.uint64(1)
-    return np.packbits(bits, axis=1).view(np.int64)
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Bit k tells whether an odd number of shingles hash to k; packed in PARITY_WORDS longs.
+
+    Shingles that two sets share cancel out, so two sets have at least as many
+    different shingles as they have different bits.
+    """
+    counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 def _describe(width: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
-                        ("set_b", pa.int64()), ("forest", pa.binary()), ("s0", pa.int64()),
-                        ("s1", pa.int64()), ("s2", pa.int64())])
+                        ("set_b", pa.int64()), ("forest", pa.binary()), ("parity", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -101,18 +103,17 @@ def _describe(width: int):
                 n = len(sets)
                 a, b = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
                 forest: list[bytes | None] = [None] * n
-                sketch = np.zeros((n, 3), dtype=np.int64)
+                parity: list[np.ndarray | None] = [None] * n
                 if len(full):
                     some = [sets[i] for i in full]
                     for i, s in zip(full, some):
+                        parity[i] = parities(s)
                         a[i], b[i] = np.sum(mix(s), dtype=np.uint64), np.sum(mix(s ^ _MASKS[0]), dtype=np.uint64)
-                    signature = signatures(some)
-                    sketch[full] = sketches(signature)
-                    for i, entry in zip(full, forest_entries(signature)):
+                    for i, entry in zip(full, forest_entries(signatures(some))):
                         forest[i] = entry.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).cast(pa.int64()), pa.array(sizes), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
-                     pa.array(forest, pa.binary()), *(pa.array(sketch[:, k]) for k in range(3))], schema=schema)
+                     pa.array(forest, pa.binary()), pa.array(parity, pa.list_(pa.int64()))], schema=schema)
 
     return run
 
@@ -221,7 +222,8 @@ def _pairs(a: str, b: str) -> list:
     return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
 
 
-def _unsettled_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame, tested: DataFrame) -> DataFrame:
+def _unsettled_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame, tested: DataFrame,
+                     percent: int) -> DataFrame:
     """Untested pairs of different components within a region.
 
     Each pair has a member outside the region's largest component, so regions
@@ -232,12 +234,14 @@ def _unsettled_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame, t
     sizes = placed.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
     split = (sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("parts"))
              .where("parts > 1 and n > 2").select("region", F.col("top.root").alias("top")))
-    inside = stored(placed.join(split, "region").join(classes.select("id", "n_shingles", "s0", "s1", "s2"), "id"), "split_regions")
+    inside = stored(placed.join(split, "region").join(classes.select("id", "n_shingles", *(F.col("parity")[k].alias(f"p{k}") for k in range(PARITY_WORDS))), "id"), "split_regions")
     x, y = inside.where("root != top").alias("x"), inside.alias("y")
-    distance = sum((F.bit_count(F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))) for k in range(3)), F.lit(0))
+    different = sum((F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(PARITY_WORDS)), F.lit(0))
+    # With a share of at least s of the union in common, at most (1 - s) / (1 + s) of both sizes together differ.
+    possible = (100 + percent) * different <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
     near = (x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.root") != F.col("y.root"))
                    & ((F.col("y.root") == F.col("y.top")) | (F.col("x.id") < F.col("y.id")))
-                   & (distance <= MAX_SKETCH_DISTANCE))
+                   & possible)
             .select(*_pairs("x.id", "y.id")).distinct())
     return near.join(tested, ["src", "dst"], "left_anti")
 
@@ -264,11 +268,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = stored(texts.mapInArrow(
-        _describe(words), "doc_id long, n_shingles long, set_a long, set_b long, forest binary, s0 long, s1 long, s2 long"),
+        _describe(words), "doc_id long, n_shingles long, set_a long, set_b long, forest binary, parity array<long>"),
         "text_signatures")
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = stored(described.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
-                     .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("forest", "s0", "s1", "s2"))),
+                     .agg(F.min("doc_id").alias("id"), F.first("forest").alias("forest"), F.first("parity").alias("parity")),
                      "text_classes")
     members = _region_members(classes)
     pairs = stored(members.where("previous is not null and previous != id").select(*_pairs("id", "previous")).distinct(), "candidate_pairs")
@@ -279,7 +283,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
                   .where("low != high").select(F.col("low").alias("src"), F.col("high").alias("dst")))
     links = links.unionByName(shared_ids)
     roots = _roots(links)
-    rest = stored(_unsettled_pairs(members, roots, classes, pairs), "unsettled_pairs")
+    rest = stored(_unsettled_pairs(members, roots, classes, pairs, percent), "unsettled_pairs")
     if not rest.isEmpty():
         more = confirmed_links(rest, texts, words, percent)
         roots = _roots(more.unionByName(roots.where("id != root").select(F.col("id").alias("src"), F.col("root").alias("dst"))))
