@@ -12,14 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracksmith.llm import decontamination, near_duplicates, personal_data, quality_ranking, sentence_pieces
+from tracksmith.llm.key_filter import without_keys
 from tracksmith.llm.tables import read_table, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is among ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality ranking rejects."""
     return quality_ranking.good_documents(docs, read_table(spark, data_dir, "labels"))
@@ -27,12 +23,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    return without_keys(docs, stored(near_duplicates.near_duplicates(docs).where("not kept"), "dropped_copies"), "doc_id")
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, also with other figures or names."""
-    return _without(docs, decontamination.contaminated_documents(docs, read_table(spark, data_dir, "benchmark")))
+    found = decontamination.contaminated_documents(docs, read_table(spark, data_dir, "benchmark"))
+    return without_keys(docs, stored(found, "contaminated_documents"), "doc_id")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -167,7 +167,8 @@ def slots_inside(stream: tuple[str, ...]) -> tuple[bool | None, ...]:
             inside = (tag, inside[1] + step) if inside[1] + step else None
         elif not closing and token.endswith("+") and inside is None:
             inside = (tag, 1)
-        if skip is None and not closing and token.endswith("-"):
+        # A header within the article holds its title, any other one the site's.
+        if skip is None and not closing and (token.endswith("-") or tag == "header" and inside is None):
             skip = (tag, 1)
     return tuple(out)
 

@@ -9,6 +9,7 @@ the executors, and the driver gathers at most 16 MB of it.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,16 @@ def may_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True for every key whose bit is set; ``keys`` are 64-bit integers."""
     place = keys.view(np.uint64) & np.uint64(8 * len(table) - 1)
     return (table[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def without_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``df`` less the rows whose long ``column`` is among ``keys``; rows with a null there stay.
+
+    Only rows that may be among the keys, which the bit table tells, are
+    shuffled for the exact comparison.
+    """
+    keys = keys.select(column).distinct()
+    bits = df.sparkSession.sparkContext.broadcast(key_bits(keys, column))
+    listed = F.pandas_udf(lambda k: pd.Series(may_contain(bits.value, k.to_numpy(dtype=np.int64))), "boolean")
+    maybe = listed(F.coalesce(F.col(column).cast("long"), F.lit(0)))
+    return df.where(~maybe).unionByName(df.where(maybe).join(keys, column, "left_anti").select(df.columns))
