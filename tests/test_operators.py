@@ -96,10 +96,8 @@ def test_radius_neighbours_equal_brute_force(spark):
             for _, j in near:
                 a, b = sorted([(i % 5, i), (j % 5, j)])
                 kept.add((a[1], b[1]))
-        # A zero byte limit takes the path that ranks every pair.
-        for limit in (64 << 20, 0):
-            limited = neighbours.radius_neighbour_edges(df, 3, 0.02, k, max_broadcast_bytes=limit).collect()
-            assert len(limited) == len(kept) and {(r.src, r.dst) for r in limited} == kept
+        limited = neighbours.radius_neighbour_edges(df, 3, 0.02, k, hot_rows=5).collect()
+        assert len(limited) == len(kept) and {(r.src, r.dst) for r in limited} == kept
 
 
 def test_pack_and_unpack_round_trip(spark, tiny):

@@ -35,6 +35,12 @@ def purity_rz(spark: SparkSession, data_dir: str, cut: float = 0.01) -> DataFram
                              common.nodes(spark, data_dir), cut)
 
 
+def edge_purity_by_region(spark: SparkSession, data_dir: str, cut: float = 0.01) -> DataFrame:
+    """Purity and efficiency of the kept edges per pair of detector regions."""
+    return metrics.edge_purity_by_region(true_edges(spark, data_dir), target_particles(spark, data_dir),
+                                         stand_in_edge_scores(spark, data_dir), common.nodes(spark, data_dir), cut)
+
+
 def multi_cut_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge efficiency per pt bin at the cuts 0.01 to 0.04 in one pass."""
     return metrics.multi_cut_efficiency(true_edges(spark, data_dir), target_particles(spark, data_dir),

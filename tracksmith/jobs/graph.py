@@ -103,6 +103,42 @@ def load_module_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.MODULE_MAP_SCHEMA).parquet(f"{out}/module_map")
 
 
+def merge_module_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The given module map extended by one learned from the events, written sorted by its modules."""
+    out = new_output_dir(spark, "merge_module_maps")
+    good, quarantine = mm.validate_module_map(tables.read_module_map(spark, data_dir))
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    key = ["module1", "module2", "module3"]
+    merged = mm.merge_module_maps(good, learn_module_map(spark, data_dir))
+    merged.repartitionByRange(*key).sortWithinPartitions(*key).write.mode("overwrite").parquet(f"{out}/module_map")
+    return spark.read.schema(schemas.MODULE_MAP_SCHEMA).parquet(f"{out}/module_map")
+
+
+def build_event_graphs(spark: SparkSession, data_dir: str, hit_features: list[str] | None = None,
+                       particle_cut: dict | None = None) -> DataFrame:
+    """Stored event graphs with the chosen hit features; returns the stored nodes.
+
+    Edges are stored beside the nodes with the features of their particle.
+    ``particle_cut`` is a selection of particles; other particles' hits are
+    then dropped before edges are built.
+    """
+    features = list(hit_features or node_ops.GRAPH_FEATURES)
+    unknown = sorted(set(features) - set(node_ops.GRAPH_FEATURES))
+    if unknown:
+        raise ValueError(f"unknown hit features: {', '.join(unknown)}")
+    hits, particles = common.valid_hits(spark, data_dir), common.particles(spark, data_dir)
+    key = ["event_id", "particle_id"]
+    if particle_cut is not None:
+        hits = hits.join(truth.target_particles(particles, node_ops.clean_noise_duplicates(hits), particle_cut).select(*key), key, "left_semi")
+    nodes = node_ops.enrich_hits(hits, particles).join(node_ops.cluster_features(hits), ["event_id", "hit_id"], "left").select("event_id", "hit_id", *features)
+    counts = node_ops.particle_hit_counts(node_ops.clean_noise_duplicates(hits))
+    about = particles.select(*key, "pt", "radius", (F.col("barcode") < 200000).alias("primary"), "pdgId", "eta_particle")
+    edges = truth.true_edges(hits, particles).join(about, key, "left").join(counts, key, "left")
+    out = new_output_dir(spark, "build_event_graphs")
+    storage.write_by_event(edges, f"{out}/edges", "src")
+    return storage.write_and_reload(nodes, f"{out}/nodes", "hit_id")
+
+
 def module_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, the share of target-particle module triplets present in the map."""
     return mm.module_map_coverage(common.valid_hits(spark, data_dir), common.particles(spark, data_dir),

@@ -32,13 +32,13 @@ RESPONSE_SCHEMA = T.StructType([
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Files of table ``name`` arriving in ``data_dir``, read as a stream, one file per micro-batch.
 
-    The folder is watched for files named like the table (``<name>.parquet``,
-    or ``<name>-<part>.parquet`` as new deliveries land), so other tables
-    sharing the folder are ignored.
+    A table is a single file, a folder of part files, or several of either as
+    new deliveries land (``<name>-<part>.parquet``); a path pattern finds them
+    all and leaves out other tables in the folder.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir))
+            .parquet(f"{data_dir}/{name}*.parquet"))
 
 
 def stream_unpack_requests(spark: SparkSession, data_dir: str) -> DataFrame:

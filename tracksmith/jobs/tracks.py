@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracksmith.jobs import common
 from tracksmith.operators import tracks as track_ops
-from tracksmith.session import new_output_dir
+from tracksmith.session import cut_lineage, new_output_dir
 from tracksmith.sources import tables
 from tracksmith.sources import tracks as track_files
 
@@ -58,14 +59,18 @@ def nest_response(spark: SparkSession, data_dir: str, run: str = "candidate") ->
 
 def write_tracks_csv(spark: SparkSession, data_dir: str, run: str = "candidate") -> DataFrame:
     """One CSV per event with each track's id and bracketed hit list; returns the rows written."""
-    rows = track_ops.tracks_csv_rows(run_tracks(spark, data_dir, run))
-    track_files.write_tracks_csv(run_tracks(spark, data_dir, run), new_output_dir(spark, "write_tracks_csv"))
-    return rows
+    path = new_output_dir(spark, "write_tracks_csv")
+    tracks = run_tracks(spark, data_dir, run)
+    track_files.write_tracks_csv(tracks, path)
+    schema = track_ops.tracks_csv_rows(tracks).schema
+    in_files = T.StructType([f for f in schema if f.name != "event_id"] + [schema["event_id"]])
+    return spark.read.schema(in_files).option("header", True).csv(path).select(*schema.fieldNames())
 
 
 def write_tracks_text(spark: SparkSession, data_dir: str, run: str = "candidate") -> DataFrame:
     """One text file per event, one line per track; returns the lines written."""
-    tracks = run_tracks(spark, data_dir, run)
+    # Text files do not hold line numbers, so the tracks are stored before they are written.
+    tracks = cut_lineage(run_tracks(spark, data_dir, run))
     track_files.write_tracks_text(tracks, new_output_dir(spark, "write_tracks_text"))
     return track_ops.tracks_text_lines(tracks)
 

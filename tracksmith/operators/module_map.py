@@ -17,6 +17,7 @@ from tracksmith.functions import geometry as geo
 from tracksmith.operators.broadcast import broadcast_if, broadcast_if_bounded, fits_broadcast
 from tracksmith.operators.skew import DEFAULT_HOT_ROWS, salt_join_sides
 from tracksmith.operators.truth import map_learning_particles, particle_module_groups, target_particles
+from tracksmith.session import cut_lineage
 
 WINDOW_PAIRS = (
     [f"{f}_{d}" for d in schemas.DOUBLETS for f in schemas.DOUBLET_FEATURES]
@@ -83,8 +84,8 @@ def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int =
     phi_slope, z0, dydx, dzdr); columns a caller does not use are pruned by
     the optimizer.  The pair windows are a dimension table whose size is
     checked before broadcasting.  Hits on modules no pair leads to are dropped
-    before the shuffle, and an (event, module) with more than ``hot_rows`` hits
-    (a noisy module) is spread over several tasks by salting.
+    before the shuffle.  Where a noisy module gives one side of the join more than
+    ``hot_rows`` rows for a key, those rows are spread over several tasks.
     """
     if small_map is None:
         small_map = fits_broadcast(module_map, growth=2)
@@ -95,13 +96,17 @@ def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int =
     src = _prefixed(nodes, "s_").join(windows, F.col("s_module_id") == F.col("p"))
     dst = (_prefixed(nodes, "d_").join(targets, "d_module_id", "left_semi")
            .withColumnRenamed("event_id", "_e"))
+    # Either side may be the crowded one, so each is spread where it is.
     src, dst = salt_join_sides(src, dst, ["_e", "d_module_id"], "d_hit_id", light_keys=["event_id", "q"],
                                threshold=hot_rows)
+    src, dst = src.withColumnRenamed("_salt", "_s_inner"), dst.withColumnRenamed("_salt", "_d_inner")
+    dst, src = salt_join_sides(dst, src, ["event_id", "q"], "s_hit_id", light_keys=["_e", "d_module_id"],
+                               threshold=hot_rows)
     dst = dst.withColumnRenamed("_salt", "_d_salt")
     joined = src.join(
         dst,
         (F.col("event_id") == F.col("_e")) & (F.col("q") == F.col("d_module_id"))
-        & (F.col("_salt") == F.col("_d_salt")) & (F.col("s_hit_id") != F.col("d_hit_id")),
+        & (F.col("_salt") == F.col("_d_salt")) & (F.col("_s_inner") == F.col("_d_inner")) & (F.col("s_hit_id") != F.col("d_hit_id")),
     )
     feats = geo.doublet_features("s_", "d_")
     joined = joined.withColumns(feats)
@@ -128,7 +133,9 @@ def module_map_triplets(nodes: DataFrame, module_map: DataFrame) -> DataFrame:
     are emitted once.
     """
     small_map = fits_broadcast(module_map, growth=2)
-    d = candidate_doublets(nodes, module_map, small_map=small_map)
+    # Both sides of the triplet join read the doublets, so the largest join runs once and is stored.
+    d = cut_lineage(candidate_doublets(nodes, module_map, small_map=small_map).select(
+        "event_id", "src", "dst", "s_module_id", "d_module_id", *schemas.DOUBLET_FEATURES, "dydx", "dzdr"))
     rows = broadcast_if(module_map.select(*schemas.MODULE_MAP_COLUMNS), small_map)
     ab = d.join(rows, (F.col("s_module_id") == F.col("module1")) & (F.col("d_module_id") == F.col("module2")))
     keep12 = F.lit(True)
@@ -220,3 +227,14 @@ def module_map_coverage(hits: DataFrame, particles: DataFrame, attributions: Dat
         F.coalesce("n_covered", zero).alias("n_covered"))
     return out.withColumn("coverage", F.try_divide(F.col("n_covered").cast("double"),
                                                    F.nullif(F.col("n_triplets"), zero).cast("double")))
+
+
+def merge_module_maps(given: DataFrame, learned: DataFrame) -> DataFrame:
+    """One map of both maps' triplets: summed occurrences and windows that cover both.
+
+    A bound that only one map knows is taken from it, so no window narrows.
+    """
+    key = ["module1", "module2", "module3"]
+    widest = [(F.min if c.endswith("_min") else F.max)(c).alias(c) for c in schemas.MODULE_MAP_COLUMNS if c.endswith(("_min", "_max"))]
+    both = given.select(*schemas.MODULE_MAP_COLUMNS).unionByName(learned.select(*schemas.MODULE_MAP_COLUMNS))
+    return both.groupBy(*key).agg(F.sum("occurrences").alias("occurrences"), *widest).select(*schemas.MODULE_MAP_COLUMNS)

@@ -152,3 +152,27 @@ def module_occupancy(nodes: DataFrame, min_noise_fraction: float = 0.5, min_occu
     out = out.withColumn("occupancy_ratio", F.col("hits_per_event") / F.lit(float(mean or 1.0)))
     return out.withColumn("noisy", (F.col("noise_fraction") >= min_noise_fraction)
                           & (F.col("occupancy_ratio") >= min_occupancy_ratio))
+
+
+CLUSTERS = (1, 2)
+CLUSTER_POSITIONS = [f"cluster_{c}_{i}" for i in CLUSTERS for c in ("x", "y", "z")]
+GRAPH_FEATURES = (["x", "y", "z", "r", "phi", "eta", "region", "module_id"] + CLUSTER_POSITIONS
+                  + [f"cluster_{c}_{i}" for i in CLUSTERS for c in ("r", "phi", "eta")])
+
+
+def cluster_features(hits: DataFrame) -> DataFrame:
+    """(event_id, hit_id) with position, r, phi and eta of both readout clusters of every hit.
+
+    They come from the row that gives the hit its position; among rows that
+    tie there, from the one lowest in the cluster columns, NaN and then null
+    last.  A feature is null when a coordinate it needs is null or NaN.
+    """
+    columns = [f"cluster_{c}_{i}" for i in CLUSTERS for c in ("index", "x", "y", "z")]
+    order = [F.struct(F.col(c).isNull(), F.col(c).alias("value")).alias(c) for c in columns]
+    best = hits.groupBy(*NODE_KEYS).agg(F.min(F.struct("particle_id", "x", "y", "z", *order)).alias("_b"))
+    out = best.select(*NODE_KEYS, *(F.col(f"_b.{c}.value").alias(c) for c in CLUSTER_POSITIONS))
+    for i in CLUSTERS:
+        x, y, z = (F.when(~F.isnan(f"cluster_{c}_{i}"), F.col(f"cluster_{c}_{i}")) for c in ("x", "y", "z"))
+        r = geo.radius(x, y)
+        out = out.withColumns({f"cluster_r_{i}": r, f"cluster_phi_{i}": geo.azimuth(x, y), f"cluster_eta_{i}": geo.pseudorapidity(r, z)})
+    return out

@@ -17,20 +17,20 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 DEFAULT_HOT_ROWS = 50_000
 DEFAULT_BUCKETS = 32
-# At most this many hot keys are salted, which bounds the broadcast key list.
-MAX_HOT_KEYS = 10_000
+# A key is hot only above this share of all rows, so there are never more than 10,000 of them.
+HOT_SHARE = 1e-4
 
 
-def hot_keys(heavy: DataFrame, keys: list[str], threshold: int = DEFAULT_HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The (at most ``max_keys``) keys with more than ``threshold`` rows, heaviest first.
+def hot_keys(heavy: DataFrame, keys: list[str], threshold: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """All keys with more than ``threshold`` rows and more than HOT_SHARE of the rows.
 
     The count is an aggregation with map-side partial counts, so it costs one
-    small shuffle; the result is bounded by ``max_keys`` rows and therefore
-    safe to broadcast.
+    small shuffle.  Fewer than 1 / HOT_SHARE keys can hold such a share each,
+    so the result is safe to broadcast at any size of the input.
     """
-    counts = heavy.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
-    return counts.orderBy(F.col("_n").desc()).limit(max_keys).select(*keys, F.lit(True).alias("_hot"))
+    counts = heavy.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    share = counts.agg(F.coalesce(F.sum("_n"), F.lit(0)) * HOT_SHARE).scalar()
+    return counts.where((F.col("_n") > threshold) & (F.col("_n") > share)).select(*keys, F.lit(True).alias("_hot"))
 
 
 def salt_join_sides(light: DataFrame, heavy: DataFrame, keys: list[str], row_id: str,

@@ -45,21 +45,24 @@ def read_events(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return df.select(*schema.fieldNames())
 
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(deliveries that decode, errors) of one micro-batch: one row per event each."""
+def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(deliveries that decode, errors, cached rows) of one micro-batch: one row per event in the first two.
+
+    The caller releases the cached rows when the batch is written.
+    """
     d = earliest_deliveries(batch).withColumn("error", request_error())
     d = d.persist()
     return d.where(F.col("error").isNull()).drop("error"), d.where(F.col("error").isNotNull()).select(
-        "event_id", "error")
+        "event_id", "error"), d
 
 
 def ingest_batch(batch: DataFrame, hits_path: str, errors_path: str) -> None:
     """Decode one micro-batch of deliveries into the hit table and the errors table."""
-    good, errors = split_batch(batch)
+    good, errors, cached = split_batch(batch)
     hits, _ = unpack_deliveries(good)
     write_events(errors, errors_path)
     write_events(hits.select(*UNPACKED_HIT_SCHEMA.fieldNames()), hits_path)
-    good.unpersist()
+    cached.unpersist()
 
 
 def start_request_ingest(requests: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -86,11 +89,11 @@ def start_reconstruction(requests: DataFrame, out_dir: str,
     alone.  Responses and errors are written per event under ``out_dir``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, errors = split_batch(batch)
+        good, errors, cached = split_batch(batch)
         hits, particles = unpack_deliveries(good)
         write_events(errors, f"{out_dir}/errors")
         write_events(answer(hits.drop("row_index"), particles.drop("row_index")), f"{out_dir}/responses")
-        good.unpersist()
+        cached.unpersist()
 
     return _start(requests, handle, f"{out_dir}/checkpoint", trigger)
 
