@@ -114,27 +114,26 @@ def fold(tokens: list[str]) -> tuple[tuple[str, ...], list[int]]:
     ``places`` gives each token's place in the folded stream.
     """
     out: list[str] = []
+    repeated: list[bool] = []
     place: list[list[int]] = []
     for i, token in enumerate(tokens):
         out.append(token)
+        repeated.append(False)
         place.append([i])
-        folded = True
-        while folded:
-            folded = False
-            for size in range(1, min(12, len(out) // 2) + 1):
-                group = tuple(t.rstrip("*") for t in out[-size:])
-                if group == tuple(t.rstrip("*") for t in out[-2 * size: -size]) and _closed(group):
-                    for k in range(size):
-                        place[-2 * size + k] += place[-size + k]
-                        out[-2 * size + k] = out[-2 * size + k].rstrip("*") + "*"
-                    del out[-size:], place[-size:]
-                    folded = True
-                    break
+        size = 1
+        while size <= min(12, len(out) // 2):
+            if out[-1] == out[-1 - size] and out[-size:] == out[-2 * size: -size] and _closed(tuple(out[-size:])):
+                for k in range(-size, 0):
+                    place[k - size] += place[k]
+                    repeated[k - size] = True
+                del out[-size:], repeated[-size:], place[-size:]
+                size = 0
+            size += 1
     where = [0] * len(tokens)
     for k, members in enumerate(place):
         for i in members:
             where[i] = k
-    return tuple(out), where
+    return tuple(t + "*" * r for t, r in zip(out, repeated)), where
 
 
 @lru_cache(maxsize=10_000)
@@ -298,7 +297,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     changed = stored(streams.select("host", "stream").join(templates, "host").mapInArrow(_changed, "key long, mask string"), "page_decisions")
     bits = spark.sparkContext.broadcast(key_bits(changed, "key"))
     kind = lambda c: rows.schema[c].dataType.simpleString()
-    read = rows.mapInArrow(_extract(bits), f"page_id {kind('page_id')}, url {kind('url')}, key long, html string, text string")
+    read = stored(rows.mapInArrow(_extract(bits), f"page_id {kind('page_id')}, url {kind('url')}, key long, html string, text string"),
+                  "page_texts")
     overruled = (read.where("key is not null").join(changed, "key", "left").select("page_id", "url", "html", "text", "mask")
                  .mapInArrow(_extract_masked, f"page_id {kind('page_id')}, url {kind('url')}, text string"))
     out = read.where("key is null").select("page_id", "url", "text").unionByName(overruled)
