@@ -181,7 +181,20 @@ def test_walkthrough_splits_a_fork(spark):
     assert (1, 2, 3, 4) in got and (5, 6) in got
 
 
-def test_interaction_network_matches_numpy(spark, tiny):
+def _edge_geometry(nodes: pd.DataFrame, src, dst, scales) -> np.ndarray:
+    """The six geometric inputs of each edge, in plain NumPy."""
+    r, phi, z, eta = (nodes[c].to_numpy() for c in ("r", "phi", "z", "eta"))
+    dr, dz = r[dst] - r[src], z[dst] - z[src]
+    dphi = (phi[dst] - phi[src] + math.pi) % (2 * math.pi) - math.pi
+    with np.errstate(divide="ignore", invalid="ignore"):
+        slope = np.where(dr == 0, 0.0, dphi / dr)
+        z0 = np.where(dr == 0, 0.0, z[src] - r[src] * dz / dr)
+    return np.stack([dr / scales[0], dphi / scales[1], dz / scales[2], eta[dst] - eta[src],
+                     slope * scales[0] / scales[1], z0 / scales[2]], axis=1)
+
+
+@pytest.mark.parametrize("with_edge_features", [False, True])
+def test_interaction_network_matches_numpy(spark, tiny, with_edge_features):
     w = _weights(spark, tiny)
     # A made-up event of four hits and three edges.
     nodes_pd = pd.DataFrame({"event_id": [1] * 4, "hit_id": [1, 2, 3, 4], "r": [30.0, 60.0, 90.0, 60.0],
@@ -189,13 +202,13 @@ def test_interaction_network_matches_numpy(spark, tiny):
                              "eta": [0.3, 0.3, 0.3, -0.1], "x": [0.0] * 4, "y": [0.0] * 4})
     edges_pd = pd.DataFrame({"event_id": [1, 1, 1], "src": [1, 2, 1], "dst": [2, 3, 4]})
     got = networks.interaction_gnn_scores(spark.createDataFrame(nodes_pd), spark.createDataFrame(edges_pd), w,
-                                          with_edge_features=False)
+                                          with_edge_features=with_edge_features)
     got = {(r.src, r.dst): r.score for r in got.collect()}
     s = np.ravel(w["node_scales"])
     u = nodes_pd[["r", "phi", "z"]].to_numpy() / s
     h = relu(u @ w["node_encoder.weight"] + w["node_encoder.bias"])
     src, dst = edges_pd["src"].to_numpy() - 1, edges_pd["dst"].to_numpy() - 1
-    x = np.concatenate([u[src], u[dst]], axis=1)
+    x = _edge_geometry(nodes_pd, src, dst, s) if with_edge_features else np.concatenate([u[src], u[dst]], axis=1)
     e = relu(x @ w["edge_encoder.weight"] + w["edge_encoder.bias"])
     for _ in range(int(np.ravel(w["rounds"])[0])):
         e = relu(np.concatenate([e, h[src], h[dst]], axis=1) @ w["edge_network.weight"] + w["edge_network.bias"])
@@ -356,3 +369,25 @@ def test_quality_by_length_groups_every_track(spark):
     assert (rows[("a", 3)]["n_tracks"], rows[("a", 3)]["n_matched"], rows[("a", 3)]["fake_rate"]) == (2, 1, 0.5)
     assert rows[("a", 3)]["mean_purity"] == 0.75
     assert rows[("b", 3)]["fake_rate"] == 1.0 and rows[("a", 9)]["fake_rate"] == 0.0
+
+
+def test_cut_scan_counts_tracks_per_cut(spark):
+    from tracksmith.operators import metrics
+    # Made-up scores: two chains joined by a weak edge; no edge passes the highest cut.
+    scored = spark.createDataFrame([(1, 1, 2, 0.55), (1, 2, 3, 0.55), (1, 3, 4, 0.05), (1, 4, 5, 0.55), (1, 5, 6, 0.3)],
+                                   "event_id long, src long, dst long, score double")
+    att = spark.createDataFrame([(1, h, 7 if h < 4 else 8) for h in range(1, 7)],
+                                "event_id long, hit_id long, particle_id long")
+    nhits = spark.createDataFrame([(1, 7, 3), (1, 8, 3)], "event_id long, particle_id long, nhits long")
+    rows = metrics.track_building_cut_scan(scored, att, nhits, nhits).collect()
+    assert sorted(map(tuple, rows)) == [
+        (0.01, 1, 6, 0, 1.0, 2, 0, 0.0), (0.1, 2, 6, 2, 0.0, 2, 2, 1.0),
+        (0.5, 2, 5, 2, 0.0, 2, 2, 1.0), (0.6, 0, 0, 0, None, 2, 0, 0.0)]
+
+
+def test_cut_scan_builds_the_stand_in_tracks_at_their_cut(spark, tiny):
+    from tracksmith.jobs import evaluation, graph
+    rows = {r.cut: r for r in evaluation.track_building_cut_scan(spark, tiny).collect()}
+    assert rows[0.5].n_tracks == graph.reconstruct_tracks_stand_in(spark, tiny).count()
+    hits = [rows[c].n_track_hits for c in sorted(rows)]
+    assert len(rows) == 4 and hits == sorted(hits, reverse=True)

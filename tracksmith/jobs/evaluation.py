@@ -62,6 +62,13 @@ def match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.match_tracks(*_matching_inputs(spark, data_dir))
 
 
+def track_building_cut_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Efficiency and fake rate of the tracks built at several edge score cuts, to choose the cut."""
+    att = common.attributions(spark, data_dir)
+    return metrics.track_building_cut_scan(stand_in_edge_scores(spark, data_dir), att, particle_hit_counts(att),
+                                           target_particles(spark, data_dir))
+
+
 def track_efficiency_by_pt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking efficiency of each stored run per target pt bin."""
     return metrics.track_efficiency_by_pt(*_matching_inputs(spark, data_dir))
