@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -36,6 +38,20 @@ UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
+class Remembered(dict):
+    """Results of ``compute`` by key, each computed once; starts afresh when full."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
+
+
 class PieceCodec:
     """Encodes and decodes texts with the vocabulary of a serialised model."""
 
@@ -69,8 +85,8 @@ class PieceCodec:
         for piece in self._ids:
             self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
-        self._words: dict[str, list[int]] = {}
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._words = Remembered(self._encode_word)
+        self._pairs = Remembered(self._fits)
 
     def _merged(self, text: str) -> list[str]:
         """The text's characters after all merges, best rank first, leftmost among equals."""
@@ -85,15 +101,9 @@ class PieceCodec:
                 return parts
             parts[at: at + 2] = [parts[at] + parts[at + 1]]
 
-    def _fits(self, before: str, piece: str) -> bool:
+    def _fits(self, pair: tuple[str, str]) -> bool:
         """Whether merging the two pieces' characters gives these two pieces again."""
-        key = (before, piece)
-        fits = self._pairs.get(key)
-        if fits is None:
-            if len(self._pairs) >= REMEMBERED:
-                self._pairs.clear()
-            fits = self._pairs[key] = self._merged(before + piece) == [p for p in key if p]
-        return fits
+        return self._merged("".join(pair)) == [p for p in pair if p]
 
     def _last_by_fit(self, word: str) -> list[str]:
         """The last piece of each beginning of the word, for merge models."""
@@ -101,9 +111,7 @@ class PieceCodec:
         for end, piece in self._automaton.iter(word):
             if not last[end + 1]:
                 start = end + 1 - len(piece)
-                before = last[start] or word[start - 1: start]
-                fits = pairs.get((before, piece))
-                if fits or fits is None and self._fits(before, piece):
+                if pairs[last[start] or word[start - 1: start], piece]:
                     last[end + 1] = piece
         return last
 
@@ -131,35 +139,33 @@ class PieceCodec:
         return out[::-1]
 
     def _encode_word(self, word: str) -> list[int]:
-        if len(self._words) >= REMEMBERED:
-            self._words.clear()
         ids: list[int] = []
         for piece in self._segment(word):
             known = self._ids.get(piece)
             ids += [known] if known is not None else [self._bytes[b] for b in piece.encode("utf-8", "surrogatepass")]
-        self._words[word] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
         """Piece ids of a text; characters without a piece are spelt in bytes."""
-        out: list[int] = []
-        if text:
-            known = self._words.get
-            for word in _WORD.findall(BLANK + text.replace(" ", BLANK)):
-                out += known(word) or self._encode_word(word)
-        return out
+        words = _WORD.findall(BLANK + text.replace(" ", BLANK)) if text else []
+        return list(chain.from_iterable(map(self._words.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids spell."""
-        spelling = self._spelling
-        return b"".join([spelling[i] for i in ids]).decode("utf-8", "replace")[1:]
+        return b"".join(map(self._spelling.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+@lru_cache(maxsize=1)
+def worker_codec(model: bytes) -> PieceCodec:
+    """The codec of a Python worker, which keeps its words from one task to the next."""
+    return PieceCodec(model)
 
 
 def _run(model, step):
     """Apply ``step(codec, value)`` to the second column of each batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model.value)
+        codec = worker_codec(model.value)
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 yield step(codec, whole.slice(start, 512))
