@@ -171,6 +171,46 @@ def test_walk_follows_strong_edges_and_keeps_longest_path():
     assert walk_component(e, high=0.6, low=0.1) == [[1, 2, 3, 4]]
 
 
+def _walk_brute(edges: list[tuple[int, int, float]], high: float, low: float) -> list[list[int]]:
+    """The walk by its definition: every path is searched anew after each removal."""
+    left, paths = [e for e in edges if e[2] > low], []
+
+    def onward(h: int) -> list[int]:
+        ahead = [(score, d) for s, d, score in left if s == h]
+        follow = [d for score, d in ahead if score > high] or [d for _, d in sorted(ahead)[-1:]]
+        return [h] + min((onward(d) for d in follow), key=lambda p: (-len(p), p), default=[])
+
+    while left:
+        path = min((onward(h) for h in {s for s, _, _ in left} - {d for _, d, _ in left}), key=lambda p: (-len(p), p))
+        paths.append(path)
+        left = [e for e in left if e[0] not in path and e[1] not in path]
+    return paths
+
+
+def _random_walk_edges(rng: random.Random, hits: int) -> list[tuple[int, int, float]]:
+    pairs = {tuple(sorted(rng.sample(range(hits), 2))) for _ in range(rng.randint(2, 2 * hits))}
+    return [(a, b, rng.choice([0.05, 0.2, 0.2, 0.3, 0.7, 0.9])) for a, b in sorted(pairs)]
+
+
+def test_walk_equals_its_definition_on_random_components():
+    rng = random.Random(3)
+    for _ in range(500):
+        edges = _random_walk_edges(rng, rng.randint(3, 14))
+        got = walk_component(pd.DataFrame(edges, columns=["src", "dst", "score"]), high=0.6, low=0.1)
+        assert got == _walk_brute(edges, 0.6, 0.1)
+
+
+def test_walkthrough_equals_the_walk_of_whole_events(spark):
+    # No score lies between the loose and the low cut, where a simple chain would keep its weak edge.
+    rng = random.Random(5)
+    events = {e: [(a, b, max(s, 0.2)) for a, b, s in _random_walk_edges(rng, 12)] for e in range(40)}
+    nodes = spark.createDataFrame([(e, h, float(h)) for e in events for h in range(12)], "event_id long, hit_id long, r2 double")
+    scored = spark.createDataFrame([(e, *edge) for e, edges in events.items() for edge in edges],
+                                   "event_id long, src long, dst long, score double")
+    got = sorted((r.event_id, r.hit_ids) for r in walkthrough_tracks(scored, nodes).collect())
+    assert got == sorted((e, path) for e, edges in events.items() for path in _walk_brute(edges, 0.6, 0.1))
+
+
 def test_walkthrough_splits_a_fork(spark):
     # Made-up hits on a line with a fork: the long branch becomes one track.
     nodes = spark.createDataFrame([(1, h, float(h)) for h in range(1, 7)], "event_id long, hit_id long, r2 double")
