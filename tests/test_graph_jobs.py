@@ -14,6 +14,8 @@ from tracksmith.operators import skew
 from tracksmith.operators.components import component_roots, is_star_forest
 from tracksmith.operators.module_map import merge_module_maps
 from tracksmith.operators.nodes import cluster_features
+from tracksmith.sources import graphs
+from tracksmith.sources.files import outdated_graphs
 
 EDGES = "event_id long, src long, dst long"
 
@@ -99,6 +101,29 @@ def test_event_graphs_hold_the_chosen_features(spark, tiny):
         graph.build_event_graphs(spark, tiny, ["colour"])
 
 
+def test_refresh_replaces_due_graphs_whole_and_keeps_the_rest(spark, scratch_dir):
+    nodes = lambda *rows: spark.createDataFrame(rows, "event_id long, hit_id long")
+    edges = lambda *rows: spark.createDataFrame(rows, "event_id long, src long, dst long")
+    ids = lambda *rows: spark.createDataFrame([(r,) for r in rows], "event_id long")
+    graphs.add_version(ids(1, 2, 3), nodes((1, 1), (1, 2), (2, 1), (3, 1)), edges((1, 1, 2)), scratch_dir)
+    graphs.add_version(ids(), nodes(), edges(), scratch_dir)
+    stored, _ = graphs.add_version(ids(1, 3), nodes((1, 7)), edges(), scratch_dir)
+    assert [(r.event_id, r.hit_id) for r in stored.collect()] == [(1, 7)]
+    newest_nodes, newest_edges = graphs.read_newest(spark, scratch_dir)
+    assert sorted((r.event_id, r.hit_id) for r in newest_nodes.collect()) == [(1, 7), (2, 1)]
+    assert newest_edges.isEmpty()
+
+
+def test_only_missing_and_older_graphs_are_due(spark):
+    # Made-up listings: event 1 is stale, 2 equally old, 3 has no graph, 4 only an empty one, 5 no particle file.
+    raw = [(f"/d/train/event00000000{e}-{k}.csv", 9, at) for e, at in ((1, 5), (2, 4), (3, 1), (4, 1), (5, 1))
+           for k in ("truth", "particles")[: 1 if e == 5 else 2]]
+    stored = [("/g/event000000001-graph.pyg", 9, 4), ("/g/event000000002-graph.pyg", 9, 4), ("/g/event000000004-graph.pyg", 0, 9)]
+    listing = spark.createDataFrame([*raw, *stored, raw[0]], "path string, size_bytes long, modified_at long")
+    assert {(r.event_id, r.split, r.reason) for r in outdated_graphs(listing).collect()} == {
+        (1, "train", "stale"), (3, "train", "missing"), (4, "train", "missing")}
+
+
 def test_merged_maps_never_narrow_and_commute(spark, tiny):
     given, learned = common.module_map(spark, tiny), graph.learn_module_map(spark, tiny).cache()
     merged = merge_module_maps(given, learned)

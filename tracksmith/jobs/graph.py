@@ -15,7 +15,7 @@ from tracksmith.operators import components
 from tracksmith.operators.tracks import count_tracks_per_event
 from tracksmith.plans.reconstruct import stand_in_scored_graph, tracks_from_scores
 from tracksmith.session import new_output_dir
-from tracksmith.sources import storage, tables
+from tracksmith.sources import files, graphs, storage, tables
 from tracksmith.sources.hits import merge_particle_copies, split_valid_hits
 from tracksmith.sources.tracks import write_tracks_text
 
@@ -139,6 +139,23 @@ def build_event_graphs(spark: SparkSession, data_dir: str, hit_features: list[st
     return storage.write_and_reload(nodes, f"{out}/nodes", "hit_id")
 
 
+def refresh_event_graphs(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Rebuild the graphs that are missing or older than their raw files, in the store at ``graph_dir``.
+
+    Returns one row per rebuilt event: why it was due, and its numbers of nodes
+    and true edges.  All other events keep their stored graphs.
+    """
+    out = new_output_dir(spark, "refresh_event_graphs")
+    files.outdated_graphs(tables.read_table(spark, data_dir, "event_files")).write.parquet(f"{out}/due")
+    due = spark.read.parquet(f"{out}/due")
+    hits, particles = (df.join(due, "event_id", "left_semi") for df in (common.valid_hits(spark, data_dir), common.particles(spark, data_dir)))
+    nodes, edges = graphs.add_version(due, node_ops.enrich_hits(hits, particles), truth.true_edges(hits, particles),
+                                      graph_dir or f"{out}/graphs")
+    n_nodes = nodes.groupBy("event_id").agg(F.count("*").alias("n_nodes"))
+    n_edges = edges.groupBy("event_id").agg(F.count("*").alias("n_true_edges"))
+    return due.join(n_nodes, "event_id", "left").join(n_edges, "event_id", "left").fillna(0, ["n_nodes", "n_true_edges"])
+
+
 def module_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, the share of target-particle module triplets present in the map."""
     return mm.module_map_coverage(common.valid_hits(spark, data_dir), common.particles(spark, data_dir),

@@ -3,6 +3,7 @@ and of the node-feature jobs in :mod:`tracksmith.jobs.networks`."""
 
 from __future__ import annotations
 
+from tracksmith.jobs.service_sql import PAIRS
 from tracksmith.jobs.sql_views import (
     DOUBLETS, FOUNDATION, GROUPS, MODULE_MAP, NODES, PAIR_WINDOWS, PARTICLES_MERGED, STAND_IN_SCORES,
     TARGETS, TRUE_EDGES, VALID_HITS, pair_features, with_,
@@ -333,3 +334,19 @@ SELECT module_id, n_events, n_hits, n_noise_hits, n_noise_hits / n_hits AS noise
        n_noise_hits / n_hits >= 0.5 AND (n_hits / n_events) / m >= 10 AS noisy
 FROM per, mean
 """
+
+REFRESH_EVENT_GRAPHS_SQL = with_(*FOUNDATION, NODES, GROUPS, TRUE_EDGES, PAIRS) + r""",
+changed AS (
+    SELECT CAST(regexp_extract(path, 'event([0-9]{9})-[a-z]+\.[a-z]+$', 1) AS BIGINT) AS event_id,
+           max(modified_at) FILTER (WHERE regexp_matches(path, '(^|/)event[0-9]{9}-(truth|particles)\.csv$')) AS raw_at,
+           max(modified_at) FILTER (WHERE regexp_matches(path, '(^|/)event[0-9]{9}-graph\.pyg$')) AS graph_at
+    FROM event_files
+    WHERE size_bytes > 0 AND regexp_matches(path, '(^|/)event[0-9]{9}-((truth|particles)\.csv|graph\.pyg)$')
+    GROUP BY ALL
+)
+SELECT event_id, split, CASE WHEN graph_at IS NULL THEN 'missing' ELSE 'stale' END AS reason,
+       (SELECT count(*) FROM nodes n WHERE n.event_id = p.event_id) AS n_nodes,
+       (SELECT count(*) FROM true_edges t WHERE t.event_id = p.event_id) AS n_true_edges
+FROM pairs p JOIN changed USING (event_id)
+WHERE paired AND (graph_at IS NULL OR graph_at < raw_at)
+"""

@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-
-# Assumed elements of an array and bytes of a string when estimating sizes.
-ARRAY_ELEMENTS = 16
+# Most elements of an array in any table broadcast here (the percentile bounds), and assumed bytes of a string.
+ARRAY_ELEMENTS = 256
 STRING_BYTES = 32
 
 
@@ -39,7 +38,7 @@ def _type_bytes(t: T.DataType) -> int:
 
 
 def estimated_row_bytes(df: DataFrame) -> int:
-    """Bytes per row estimated from the schema (strings and arrays at assumed typical sizes)."""
+    """Bytes per row estimated from the schema (arrays at their greatest length, strings at a typical one)."""
     return max(8, _type_bytes(df.schema))
 
 

@@ -1,4 +1,4 @@
-"""Raw event file listings: pairing each event's hit file with its particle file."""
+"""Event file listings: pairing each event's hit file with its particle file, and finding outdated graphs."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # File names of raw event inputs: "event", nine digits, then the kind.
 EVENT_FILE_PATTERN = r"^event([0-9]{9})-(truth|particles)\.csv$"
+# File names of stored event graphs.
+GRAPH_FILE_PATTERN = r"^event([0-9]{9})-(graph)\.pyg$"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -17,6 +19,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                      F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
+def named_files(listing: DataFrame, pattern: str) -> DataFrame:
+    """The non-empty files of a listing whose name matches exactly, with their event_id and kind."""
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    return listing.where((F.col("size_bytes") > 0) & name.rlike(pattern)).select(
+        "*", F.regexp_extract(name, pattern, 1).cast("long").alias("event_id"), F.regexp_extract(name, pattern, 2).alias("_kind"))
+
+
 def pair_event_files(listing: DataFrame) -> DataFrame:
     """(event_id, split, truth_path, particles_path, paired) from a file listing.
 
@@ -24,13 +33,7 @@ def pair_event_files(listing: DataFrame) -> DataFrame:
     directory just above it is the split.  The smallest path wins when one
     kind has several.  A single aggregation per event does the pairing.
     """
-    name = F.regexp_extract("path", r"([^/]*)$", 1)
-    f = listing.where(F.col("size_bytes") > 0).withColumn("_name", name).where(F.col("_name").rlike(EVENT_FILE_PATTERN))
-    f = f.select(
-        "path",
-        F.regexp_extract("_name", EVENT_FILE_PATTERN, 1).cast("long").alias("event_id"),
-        F.regexp_extract("_name", EVENT_FILE_PATTERN, 2).alias("_kind"),
-    )
+    f = named_files(listing, EVENT_FILE_PATTERN)
     g = f.groupBy("event_id").agg(
         F.min(F.when(F.col("_kind") == "truth", F.col("path"))).alias("truth_path"),
         F.min(F.when(F.col("_kind") == "particles", F.col("path"))).alias("particles_path"),
@@ -46,6 +49,17 @@ def pair_event_files(listing: DataFrame) -> DataFrame:
     )
 
 
+def outdated_graphs(listing: DataFrame) -> DataFrame:
+    """(event_id, split, reason) of paired events without a graph file (missing), or with raw files newer than it (stale)."""
+    def newest(pattern: str, name: str) -> DataFrame:
+        return named_files(listing, pattern).groupBy("event_id").agg(F.max("modified_at").alias(name))
+
+    reason = F.when(F.col("_graph").isNull(), "missing").when(F.col("_graph") < F.col("_raw"), "stale")
+    return (pair_event_files(listing).where("paired").join(newest(EVENT_FILE_PATTERN, "_raw"), "event_id")
+            .join(newest(GRAPH_FILE_PATTERN, "_graph"), "event_id", "left")
+            .select("event_id", "split", reason.alias("reason")).where(F.col("reason").isNotNull()))
+
+
 def top_n_per_group(df: DataFrame, group: list[str], order: list[str], n: int | dict,
                     rank_col: str = "rank", default_n: int = 1, salt_buckets: int = 64) -> DataFrame:
     """The ``n`` first rows of each group by ``order``, with their 1-based rank.
