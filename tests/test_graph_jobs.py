@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import pytest
@@ -15,7 +16,7 @@ from tracksmith.operators.components import component_roots, is_star_forest
 from tracksmith.operators.module_map import merge_module_maps
 from tracksmith.operators.nodes import cluster_features
 from tracksmith.sources import graphs
-from tracksmith.sources.files import outdated_graphs
+from tracksmith.sources.files import list_files, outdated_graphs, pair_event_files
 
 EDGES = "event_id long, src long, dst long"
 
@@ -114,6 +115,15 @@ def test_refresh_replaces_due_graphs_whole_and_keeps_the_rest(spark, scratch_dir
     assert newest_edges.isEmpty()
 
 
+def test_files_on_disk_are_listed_and_paired(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/train")
+    for name in ("event000000001-truth.csv", "event000000001-particles.csv", "event000000002-truth.csv", "notes.txt"):
+        with open(f"{scratch_dir}/train/{name}", "w") as f:
+            f.write("x")
+    pairs = pair_event_files(list_files(spark, scratch_dir)).collect()
+    assert {(r.event_id, r.split, r.paired) for r in pairs} == {(1, "train", True), (2, "train", False)}
+
+
 def test_only_missing_and_older_graphs_are_due(spark):
     # Made-up listings: event 1 is stale, 2 equally old, 3 has no graph, 4 only an empty one, 5 no particle file.
     raw = [(f"/d/train/event00000000{e}-{k}.csv", 9, at) for e, at in ((1, 5), (2, 4), (3, 1), (4, 1), (5, 1))

@@ -95,7 +95,3 @@ def hard_cut_graph(edges: DataFrame, targets: DataFrame, attributions: DataFrame
     e = (e.join(target_hits.withColumnRenamed("hit_id", "src"), ["event_id", "src"], "left_semi")
           .join(target_hits.withColumnRenamed("hit_id", "dst"), ["event_id", "dst"], "left_semi"))
     return e.groupBy("event_id", "src", "dst").agg(F.bool_and("redundant_split_edges").alias("redundant"))
-
-
-def attributions_of(hits: DataFrame) -> DataFrame:
-    return clean_noise_duplicates(hits)

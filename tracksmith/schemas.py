@@ -67,8 +67,3 @@ NODE_COLUMNS = [
     "x", "y", "z", "r", "phi", "eta", "r2",
     "pt", "eta_particle", "pdgId", "primary", "nhits",
 ]
-
-TRACK_SCHEMA = T.StructType([
-    T.StructField("event_id", L), T.StructField("track_id", L),
-    T.StructField("hit_ids", T.ArrayType(L)),
-])
