@@ -69,6 +69,18 @@ def test_crowded_sources_are_spread(spark):
     assert few.join(spread, ["k", "_salt"]).count() == 400
 
 
+def test_keys_crowded_on_either_side_are_spread(spark):
+    left = spark.createDataFrame([(k, i) for k, n in ((1, 90), (2, 2), (3, 80)) for i in range(n)], "k long, i long")
+    right = spark.createDataFrame([(k, j) for k, n in ((1, 1), (2, 70), (3, 60)) for j in range(n)], "k long, j long")
+    counts = left.selectExpr("k", "1 as n_left", "0 as n_right").unionByName(right.selectExpr("k", "0 as n_left", "1 as n_right"))
+    crowded = skew.crowded_keys(counts, ["k"], threshold=50)
+    assert {tuple(r) for r in crowded.collect()} == {(1, True, False), (2, False, True), (3, True, True)}
+    a, b = skew.salt_side(left, crowded, ["k"], "i", "left", 4), skew.salt_side(right, crowded, ["k"], "j", "right", 4)
+    pairs = a.join(b, ["k", "salt_left", "salt_right"])
+    assert pairs.count() == pairs.select("k", "i", "j").distinct().count() == 90 + 2 * 70 + 80 * 60
+    assert pairs.groupBy("k").agg(F.countDistinct("salt_left", "salt_right").alias("n")).where("n < 4").isEmpty()
+
+
 def test_written_results_are_returned(spark, tiny):
     assert service.export_requests_json(spark, tiny).inputFiles()[0].endswith(".json")
     assert tracks.write_tracks_csv(spark, tiny).inputFiles()[0].endswith(".csv")

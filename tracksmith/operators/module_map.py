@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracksmith import schemas
 from tracksmith.functions import geometry as geo
 from tracksmith.operators.broadcast import broadcast_if, broadcast_if_bounded, fits_broadcast
-from tracksmith.operators.skew import DEFAULT_HOT_ROWS, salt_join_sides
+from tracksmith.operators.skew import DEFAULT_HOT_ROWS, crowded_keys, salt_side
 from tracksmith.operators.truth import map_learning_particles, particle_module_groups, target_particles
 from tracksmith.session import cut_lineage
 
@@ -96,17 +96,19 @@ def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int =
     src = _prefixed(nodes, "s_").join(windows, F.col("s_module_id") == F.col("p"))
     dst = (_prefixed(nodes, "d_").join(targets, "d_module_id", "left_semi")
            .withColumnRenamed("event_id", "_e"))
-    # Either side may be the crowded one, so each is spread where it is.
-    src, dst = salt_join_sides(src, dst, ["_e", "d_module_id"], "d_hit_id", light_keys=["event_id", "q"],
-                               threshold=hot_rows)
-    src, dst = src.withColumnRenamed("_salt", "_s_inner"), dst.withColumnRenamed("_salt", "_d_inner")
-    dst, src = salt_join_sides(dst, src, ["event_id", "q"], "s_hit_id", light_keys=["_e", "d_module_id"],
-                               threshold=hot_rows)
-    dst = dst.withColumnRenamed("_salt", "_d_salt")
+    # Either side may be the crowded one.  Hits per module tell how many rows each key has on both.
+    per_module = nodes.groupBy("event_id", "module_id").agg(F.count(F.lit(1)).alias("n"))
+    sources = per_module.join(windows.select("p", "q"), F.col("module_id") == F.col("p")).select(
+        "event_id", "q", F.col("n").alias("n_left"), F.lit(0).alias("n_right"))
+    counts = sources.unionByName(per_module.select("event_id", F.col("module_id").alias("q"), F.lit(0).alias("n_left"), F.col("n").alias("n_right")))
+    crowded = crowded_keys(counts, ["event_id", "q"], hot_rows)
+    src = salt_side(src, crowded, ["event_id", "q"], "s_hit_id", "left")
+    dst = salt_side(dst, crowded, ["_e", "d_module_id"], "d_hit_id", "right").withColumnsRenamed(
+        {"salt_left": "_left", "salt_right": "_right"})
     joined = src.join(
         dst,
         (F.col("event_id") == F.col("_e")) & (F.col("q") == F.col("d_module_id"))
-        & (F.col("_salt") == F.col("_d_salt")) & (F.col("_s_inner") == F.col("_d_inner")) & (F.col("s_hit_id") != F.col("d_hit_id")),
+        & (F.col("salt_left") == F.col("_left")) & (F.col("salt_right") == F.col("_right")) & (F.col("s_hit_id") != F.col("d_hit_id")),
     )
     feats = geo.doublet_features("s_", "d_")
     joined = joined.withColumns(feats)

@@ -54,3 +54,33 @@ def salt_join_sides(light: DataFrame, heavy: DataFrame, keys: list[str], row_id:
         SALT, F.explode(F.when(F.col("_hot"), all_salts).otherwise(F.array(F.lit(0))))
     ).drop("_hot")
     return lt, h
+
+
+def crowded_keys(counts: DataFrame, keys: list[str], threshold: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """(keys, spread_left, spread_right) of the keys that are hot on either side of a join.
+
+    ``counts`` holds rows (keys, n_left, n_right), several per key allowed, that
+    add up to each side's row counts.  As in :func:`hot_keys`, the result is
+    bounded by each key's share of all rows.
+    """
+    per_key = counts.groupBy(*keys).agg(F.sum("n_left").alias("_l"), F.sum("n_right").alias("_r"))
+    share = counts.agg(F.coalesce(F.sum("n_left") + F.sum("n_right"), F.lit(0)) * HOT_SHARE).scalar()
+    limit = F.greatest(F.lit(threshold), share)
+    return per_key.select(*keys, (F.col("_l") > limit).alias("spread_left"), (F.col("_r") > limit).alias("spread_right")).where(
+        "spread_left or spread_right")
+
+
+def salt_side(df: DataFrame, crowded: DataFrame, keys: list[str], row_id: str, side: str,
+              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One side (``left`` or ``right``) of a join with the columns ``salt_left`` and ``salt_right`` to join on.
+
+    Rows of a key that is crowded on this side are dealt over the buckets of
+    this side's salt; where the other side is crowded, they are repeated for
+    each of its buckets.  Every pair still meets exactly once.
+    """
+    other = "right" if side == "left" else "left"
+    hot = F.broadcast(crowded.toDF(*keys, "spread_left", "spread_right"))
+    own = F.when(F.col(f"spread_{side}"), F.pmod(F.xxhash64(row_id), F.lit(buckets))).otherwise(0).cast("int")
+    every = F.when(F.col(f"spread_{other}"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    return (df.join(hot, keys, "left").withColumn(f"salt_{side}", own).withColumn(f"salt_{other}", F.explode(every))
+            .drop("spread_left", "spread_right"))
