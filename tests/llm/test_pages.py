@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tracksmith.llm import html_text, url_rules
 
 PAGES = "page_id long, url string, html string"
@@ -19,6 +21,23 @@ def test_main_text_leaves_out_everything_else(spark):
     assert html_text.main_texts(spark.createDataFrame([], PAGES)).count() == 0
 
 
+@pytest.mark.parametrize("body, text", [
+    ('<p>one <span class="ad">Buy</span> two</p><p>three</p>', "one two three"),
+    ('<a id="comments"></a><p>one</p>', "one"),
+    ('<p><a class="share"><b>Send</b> <a href="/">one</a></p><p>two', "one two"),
+    ('<p class="ad">Buy<p>one<p>two', "one two"),
+    ('<ul><li class="ad">Buy<li>one</ul><table><tr><td class="ad">Buy<td>two<tr><td>three</table>', "one two three"),
+    ('<div><span class="ad">Buy</div><p>one</p>', "one"),
+    ('<a class="share"><div>Send</a>one</div>two', "one two"),
+    ('<p class="ad">Buy</p>one</p>two</p>three', "one two three"),
+])
+def test_marked_elements_end_where_html_ends_them(body, text):
+    for page in (f"<article>{body}</article><footer>x</footer>", f"<head><title>T</title><body>{body}"):
+        tokens, texts = html_text.page_stream(page)
+        stream, places = html_text.fold(tokens)
+        assert html_text._article(texts, tokens, places, html_text.slots_inside(stream)) == text
+
+
 def test_verdicts_follow_rules_then_aliases(spark):
     rows = [(1, "https://EXAMPLE.com/en/x?q#f"), (2, "http://www.example.com/en/x"), (3, "http://a.net/es/1"), (4, "http://old.org/1"),
             (5, "http://new.org/1#top"), (6, "http://old.org/2"), (7, None), (8, "no scheme"), (9, "http://example.com")]

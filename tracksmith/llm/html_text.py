@@ -11,6 +11,7 @@ text slots belong to the article where the host's other pages say so.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -35,8 +36,19 @@ SLOT = "#"
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that often lack an end tag.
-UNCLOSED = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
+#: Parts of tables; only a table around them keeps their tags from ending elements further out.
+TABLE_PARTS = frozenset("table caption colgroup thead tbody tfoot tr td th".split())
+#: Elements whose end tag may be left out, by the tags that end them.
+ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}, "a": {"a"},
+         "option": {"option"}, "optgroup": {"option", "optgroup"},
+         **dict.fromkeys(("thead", "tbody", "tfoot"), {"caption", "colgroup", "thead", "tbody", "tfoot", "tr"})}
+#: Tags that end an open paragraph.
+BLOCKS = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 "
+                   "h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+#: Elements that keep the tags within them from ending elements around them.
+SCOPES = frozenset("table caption td th button object template".split())
+SIBLING_SCOPES = SCOPES | frozenset("article aside blockquote dl figure footer form header main menu nav ol section select ul".split())
+HEAD_PARTS = frozenset("head title base link meta noscript template".split())
 #: Elements whose text is never part of an article.
 OUTSIDE = frozenset("head nav footer aside form noscript template iframe button select svg canvas dialog menu object".split())
 #: Words in a class or id that mark menus, adverts, notices, reader comments and the like.
@@ -62,36 +74,118 @@ def _token(tag: str, attributes: str) -> tuple[str, str]:
     return tag, "+" if tag in ARTICLE or names & ARTICLE_NAMES else ""
 
 
+class _Stream:
+    """Tokens and texts of a page as they are read; every element that has a token gets a closing one too."""
+
+    def __init__(self) -> None:
+        self.tokens: list[str] = []
+        self.texts: list[str] = []
+        self.buffer: list[str] = []
+        # Tag and token of the open elements; inline ones without a mark have no token.
+        self._open: list[tuple[str, str]] = []
+        self._count: Counter[str] = Counter()
+
+    def flush(self) -> None:
+        text = " ".join(unescape("".join(self.buffer)).split())
+        self.buffer.clear()
+        if text:
+            if self._open and self._open[-1][0] == "head":
+                self._close(len(self._open) - 1)
+            self.tokens.append(SLOT)
+            self.texts.append(text)
+
+    def _push(self, tag: str, token: str) -> None:
+        if token:
+            self.tokens.append(token)
+        self._open.append((tag, token))
+        self._count[tag] += 1
+
+    def _close(self, at: int) -> None:
+        while len(self._open) > at:
+            if self._open[-1][1]:
+                self.flush()
+            tag, token = self._open.pop()
+            self._count[tag] -= 1
+            if token:
+                self.tokens.append(f"/{tag}")
+
+    def _find(self, tags: set[str], scopes: frozenset[str]) -> int | None:
+        """Place of the innermost open element among ``tags``, not looking beyond ``scopes``."""
+        if any(self._count[t] for t in tags):
+            for k in range(len(self._open) - 1, -1, -1):
+                if self._open[k][0] in tags:
+                    return k
+                if self._open[k][0] in scopes:
+                    break
+        return None
+
+    def start(self, tag: str, token: str) -> None:
+        if self._count["head"] and tag not in HEAD_PARTS and (at := self._find({"head"}, HEAD_PARTS - {"head"})) is not None:
+            self._close(at)
+        if tag in BLOCKS and (at := self._find({"p"}, SCOPES)) is not None:
+            self._close(at)
+        if tag == "a":
+            self.end(tag)
+        elif tag in ENDED:
+            scopes = frozenset(["table"]) if tag in TABLE_PARTS else SIBLING_SCOPES
+            while (at := self._find(ENDED[tag], scopes)) is not None:
+                self._close(at)
+        if tag not in VOID:
+            self._push(tag, token)
+        elif token:
+            self.tokens.append(token)
+
+    def end(self, tag: str) -> None:
+        scopes = frozenset(["table"]) if tag in TABLE_PARTS else SIBLING_SCOPES if tag in ENDED and tag != "a" else SCOPES
+        at = self._find({tag}, scopes)
+        if at is None:
+            return
+        if tag not in INLINE:
+            self._close(at)
+        elif self._open[at][1]:
+            # Blocks opened within an inline element go on after its end.
+            within = self._open[at + 1:]
+            self._close(at)
+            for element in within:
+                self._push(*element)
+        else:
+            del self._open[at]
+            self._count[tag] -= 1
+
+    def finish(self) -> tuple[list[str], list[str]]:
+        self.flush()
+        self._close(0)
+        return self.tokens, self.texts
+
+
 def page_stream(html: str) -> tuple[list[str], list[str]]:
     """(tokens, texts): block tags and slots of a page, and the text of each slot in turn.
 
-    Inline tags join the text around them; scripts, styles and comments vanish.
+    Inline tags join the text around them unless they are marked as no part of
+    the article; scripts, styles and comments vanish.  End tags that the page
+    leaves out are added where HTML implies them, stray ones are dropped.
     """
-    tokens: list[str] = []
-    texts: list[str] = []
-    buffer: list[str] = []
+    page = _Stream()
     at = 0
-
-    def flush() -> None:
-        text = " ".join(unescape("".join(buffer)).split())
-        buffer.clear()
-        if text:
-            tokens.append(SLOT)
-            texts.append(text)
-
     for m in _PIECE.finditer(html):
-        buffer.append(html[at: m.start()])
+        page.buffer.append(html[at: m.start()])
         at = m.end()
         if m.group(3) is None:
             continue
-        tag = m.group(3).lower()
-        if tag in INLINE and not (m.group(4) and "-" in _token(tag, m.group(4))[1]):
-            continue
-        flush()
-        tokens.append(f"/{tag}" if m.group(2) else "".join(_token(tag, m.group(4) or "")))
-    buffer.append(html[at:])
-    flush()
-    return tokens, texts
+        tag, attributes = m.group(3).lower(), m.group(4) or ""
+        if tag not in INLINE:
+            page.flush()
+        if m.group(2):
+            page.end(tag)
+        elif tag not in ("svg", "math") or not attributes.endswith("/"):
+            token = "".join(_token(tag, attributes)) if attributes or tag not in INLINE else ""
+            if tag in INLINE and not token.endswith("-"):
+                token = ""
+            elif tag in INLINE:
+                page.flush()
+            page.start(tag, token)
+    page.buffer.append(html[at:])
+    return page.finish()
 
 
 @lru_cache(maxsize=100_000)
@@ -100,7 +194,7 @@ def _closed(group: tuple[str, ...]) -> bool:
     depth: dict[str, int] = {}
     for token in group:
         tag = token.strip("/+-")
-        if token == SLOT or tag in VOID or tag in UNCLOSED:
+        if token == SLOT or tag in VOID:
             continue
         depth[tag] = depth.get(tag, 0) + (-1 if token.startswith("/") else 1)
         if depth[tag] < 0:
@@ -146,29 +240,32 @@ def slots_inside(stream: tuple[str, ...]) -> tuple[bool | None, ...]:
     plain = [t.rstrip("*?") for t in stream]
     marked = any(t.endswith("+") for t in plain)
     out: list[bool | None] = []
-    skip: tuple[str, int] | None = None
-    inside: tuple[str, int] | None = None
+    opened: list[str] = []
+    # Number of elements around the one that is skipped, and around the article.
+    skip: int | None = None
+    inside: int | None = None
     for token in plain:
-        closing, tag = token.startswith("/"), token.strip("/+-")
+        tag = token.strip("/+-")
         if token == SLOT:
             out.append(skip is None and (inside is not None or not marked))
             continue
         out.append(None)
         if tag in VOID:
             continue
-        step = -1 if closing else 1
-        if skip is not None:
-            if tag == skip[0]:
-                skip = (tag, skip[1] + step) if skip[1] + step else None
-            elif skip[0] == "head" and tag == "body":
-                skip = None
-        elif inside is not None and tag == inside[0]:
-            inside = (tag, inside[1] + step) if inside[1] + step else None
-        elif not closing and token.endswith("+") and inside is None:
-            inside = (tag, 1)
-        # A header within the article holds its title, any other one the site's.
-        if skip is None and not closing and (token.endswith("-") or tag == "header" and inside is None):
-            skip = (tag, 1)
+        if token.startswith("/"):
+            if opened and opened[-1] == tag or tag in opened:
+                while opened.pop() != tag:
+                    pass
+            skip = None if skip is not None and len(opened) <= skip else skip
+            inside = None if inside is not None and len(opened) <= inside else inside
+            continue
+        if skip is None:
+            if token.endswith("+") and inside is None:
+                inside = len(opened)
+            # A header within the article holds its title, any other one the site's.
+            if token.endswith("-") or tag == "header" and inside is None:
+                skip = len(opened)
+        opened.append(tag)
     return tuple(out)
 
 
