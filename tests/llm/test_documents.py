@@ -129,6 +129,17 @@ def test_contamination_survives_new_figures(documents, spark):
     assert decontamination.contaminated_documents(documents([]), bench).count() == 0
 
 
+def test_contamination_whatever_the_place_and_case_of_names(documents, spark):
+    tom = "Tom has 3 apples. Tom gives 2 away. How many does Tom have?"
+    ann = tom.replace("Tom", "Ann").replace("3", "9").replace("2", "4")
+    capital = "What is the capital of France?"
+    bench = spark.createDataFrame([(1, tom), (2, capital), (3, "Paris")], "item_id long, text string")
+    rows = [(1, ann), (2, ann.lower()), (3, ann.upper()), (4, capital.lower()), (5, capital.upper()), (6, "we saw Rome and Paris"),
+            (7, "they met Ann in Oslo"), *ODD]
+    found = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.contaminated_documents(documents(rows), bench).collect()}
+    assert found == {(1, 1): False, (2, 1): False, (3, 1): False, (4, 2): True, (5, 2): True, (6, 3): True}
+
+
 def odd_texts() -> list[str]:
     rng = random.Random(8)
     signs = " \n\t\x1cab'sé　漢𝛀,.<|endoftext|>１"

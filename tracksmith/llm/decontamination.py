@@ -2,7 +2,10 @@
 
 Numbers, names and units are replaced by typed slots, so a question asked with
 other figures keeps its template.  Windows of template words are hash-joined
-between benchmark items and documents.  For every place where an item seems to
+between benchmark items and documents.  Words that the texts often write with a
+capital within sentences are names wherever and however they are written.
+Windows of the plain words are joined too, so copies are found whatever their
+slots.  For every place where an item seems to
 stand, the slots are checked: one value of the item must always stand for one
 value in the document.  A change of figures passes this check, while texts that
 merely share phrases do not.
@@ -31,6 +34,8 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "lb", "lbs", "oz", "ft", "in",
          "metre", "metres", "meter", "meters", "litre", "litres", "liter", "liters", "ml", "l", "s", "sec", "seconds", "min", "minutes",
          "h", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "percent", "dollars", "euros",
          "pounds", "usd", "eur", "gbp", "kmh", "mph", "kw", "kwh", "c", "f")
+#: A capital within a sentence outweighs this many small first letters, as careless texts write names small.
+CAPITAL_WEIGHT = 4
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
 _BYTES = np.arange(256)
@@ -59,66 +64,104 @@ def _lowered(text: str | None) -> str:
     return "".join(c.lower() if size(c.lower()) == size(c) else c for c in text)
 
 
-def templates(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(template word hashes, slot values) of each text; the value of a literal word is 0.
+def _read_words(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+    """(offsets, hashes, number, follows, capital, small) of the texts' words.
 
-    Neighbouring numbers (as in 1,500.25) and neighbouring names form one slot.
+    ``follows`` tells that a word continues a sentence, ``capital`` that it
+    does so with a capital first letter only.
+    """
+    data, starts, ends, offsets = word_places(texts, _SEPARATOR)
+    # Same places as in ``data``, which keeps the case that tells names.
+    lower = "\n".join(map(_lowered, texts)) + "\n"
+    hashes = hash_words(np.frombuffer(lower.encode("utf-8", "surrogatepass"), dtype=np.uint8), starts, ends)
+    digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
+    stops = np.concatenate(([0], np.cumsum(_SENTENCE_END[data])))
+    number = digits[ends] - digits[starts] == ends - starts
+    follows = np.zeros(len(starts), dtype=bool)
+    follows[1:] = stops[starts[1:]] == stops[ends[:-1]]
+    follows[offsets[:-1][offsets[:-1] < len(starts)]] = False
+    capital = follows & _UPPER[data[starts]] & _LOWER[data[np.minimum(starts + 1, len(data) - 1)]]
+    return offsets, hashes, number, follows, capital, _LOWER[data[starts]]
+
+
+def _name_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, votes): above 0 in all for words that often have a capital within sentences, and seldom a small letter."""
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for a, b in blocks(texts):
+            _, hashes, _, _, capital, small = _read_words(texts[a:b])
+            words, place = np.unique(hashes, return_inverse=True)
+            votes = np.bincount(place, CAPITAL_WEIGHT * capital.astype(np.int64) - small, len(words)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(votes)], names=["word", "votes"])
+
+
+def name_bits(texts: DataFrame) -> np.ndarray:
+    """Bit table of the words that are names, learnt from the only column of ``texts``."""
+    votes = texts.mapInArrow(_name_votes, "word long, votes long").groupBy("word").agg(F.sum("votes").alias("votes"))
+    return key_bits(stored(votes.where("votes > 0").select("word"), "name_words"), "word")
+
+
+def templates(texts: list[str | None], names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(word hashes, template word hashes, slot values) of each text; the value of a literal word is 0.
+
+    Neighbouring numbers (as in 1,500.25) and neighbouring names of a sentence form one slot.
     """
     for a, b in blocks(texts):
-        data, starts, ends, offsets = word_places(texts[a:b], _SEPARATOR)
-        # Same places as in ``data``, which keeps the case that tells names.
-        lower = "\n".join(map(_lowered, texts[a:b])) + "\n"
-        hashes = hash_words(np.frombuffer(lower.encode("utf-8", "surrogatepass"), dtype=np.uint8), starts, ends)
-        digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
-        stops = np.concatenate(([0], np.cumsum(_SENTENCE_END[data])))
-        number = digits[ends] - digits[starts] == ends - starts
-        follows = np.zeros(len(starts), dtype=bool)
-        follows[1:] = stops[starts[1:]] == stops[ends[:-1]]
-        name = follows & _UPPER[data[starts]] & _LOWER[data[np.minimum(starts + 1, len(data) - 1)]]
-        unit = np.zeros(len(starts), dtype=bool)
+        offsets, hashes, number, follows, capital, _ = _read_words(texts[a:b])
+        name = capital | may_contain(names, hashes)
+        unit = np.zeros(len(hashes), dtype=bool)
         unit[1:] = number[:-1] & follows[1:] & np.isin(hashes[1:], _UNIT_HASHES)
         kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], LITERAL)
+        alone = (kind == LITERAL) | (kind == NAME) & ~follows
         for i in range(b - a):
-            k, h = kind[offsets[i]: offsets[i + 1]], hashes[offsets[i]: offsets[i + 1]]
+            k, h, single = (x[offsets[i]: offsets[i + 1]] for x in (kind, hashes, alone))
             if not len(k):
-                yield h, h
+                yield h, h, h
                 continue
-            first = np.flatnonzero(np.concatenate(([True], (k[1:] != k[:-1]) | (k[1:] == LITERAL))))
+            first = np.flatnonzero(np.concatenate(([True], (k[1:] != k[:-1]) | single[1:])))
             place = np.arange(len(h), dtype=np.uint64) - np.repeat(first, np.diff(np.append(first, len(h)))).astype(np.uint64)
             value = np.add.reduceat(h * (place * np.uint64(2) + np.uint64(1)), first) | np.uint64(1)
-            k, h = k[first], h[first]
-            yield np.where(k == LITERAL, h, _SLOT_HASHES[k]), np.where(k == LITERAL, np.uint64(0), value)
+            k, start = k[first], h[first]
+            yield h, np.where(k == LITERAL, start, _SLOT_HASHES[k]), np.where(k == LITERAL, np.uint64(0), value)
 
 
-_WINDOW_SCHEMA = "id long, window long, place int, of int, slots array<long>"
+_WINDOW_SCHEMA = "id long, window long, plain boolean, place int, of int, slots array<long>"
+#: Keeps windows of plain words apart from those of templates.
+_PLAIN = np.uint64(0x5851F42D4C957F2D)
 
 
-def _windows(widths: list[int] | None, bits=None):
-    """Template windows of each text.
+def _windows(names, widths: list[int] | None = None, bits=None):
+    """Windows of each text's template and of its plain words.
 
     Without ``widths`` each text gives its own windows, shorter texts one over
-    the whole text.  With them, windows of all these widths are taken, and only
+    the whole text; template windows without any literal word say nothing and
+    are left out.  With them, windows of all these widths are taken, and only
     those that may be among the keys in ``bits`` are kept.
     """
-    names = ["id", "window", "place", "of", "slots"]
+    columns = ["id", "window", "plain", "place", "of", "slots"]
+    types = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 batch = whole.slice(start, 512)
                 out: list[tuple] = []
-                for key, (words, values) in zip(batch.column(0).to_pylist(), templates(batch.column(1).to_pylist())):
+                for key, (plain, words, values) in zip(batch.column(0).to_pylist(), templates(batch.column(1).to_pylist(), names.value)):
                     if key is None or not len(words):
                         continue
-                    for width in widths or [min(WINDOW, len(words))]:
-                        if width > len(words):
-                            continue
-                        found = window_hashes(words, width).view(np.int64)
-                        at = np.flatnonzero(may_contain(bits.value, found)) if bits else range(len(found))
-                        out += [(key, found[i], i, len(found), values[i: i + width].view(np.int64)) for i in at]
+                    for is_plain, hashes, slots in ((False, words, values), (True, plain, np.zeros(len(plain), np.uint64))):
+                        for width in widths or [min(WINDOW, len(hashes))]:
+                            if width > len(hashes):
+                                continue
+                            found = (window_hashes(hashes, width) ^ (_PLAIN if is_plain else np.uint64(0))).view(np.int64)
+                            if bits:
+                                at = np.flatnonzero(may_contain(bits.value, found))
+                            else:
+                                literal = np.concatenate(([0], np.cumsum(slots == 0)))
+                                at = np.flatnonzero(literal[width:] > literal[:-width])
+                            out += [(key, found[i], is_plain, i, len(at), slots[i: i + width].view(np.int64)) for i in at]
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
-                        pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())))], names=names)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=columns)
 
     return run
 
@@ -127,23 +170,25 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
     ``coverage`` is the share of the item's template windows found in the
-    document, ``consistency`` the share of its slot values that always stand
+    document, or of its windows of plain words if that is more, ``consistency`` the share of its slot values that always stand
     for the same value there, and ``verbatim`` tells that no value was changed.
     Documents without a match have no row.  Null texts, and rows with a null
     id, match nothing; repeated rows count once; other columns are ignored.
     """
     ship_package(docs.sparkSession)
     text = lambda df, key: df.select(F.col(key).cast("long").alias("id"), "text")
-    items = stored(text(benchmark, "item_id").distinct().mapInArrow(_windows(None), _WINDOW_SCHEMA), "benchmark_windows")
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    names = broadcast(name_bits(docs.select("text").unionByName(benchmark.select("text"))))
+    items = stored(text(benchmark, "item_id").distinct().mapInArrow(_windows(names), _WINDOW_SCHEMA), "benchmark_windows")
     widths = sorted(r[0] for r in items.select(F.size("slots")).distinct().collect())
-    bits = docs.sparkSession.sparkContext.broadcast(key_bits(items, "window"))
-    found = text(docs, "doc_id").mapInArrow(_windows(widths or [WINDOW], bits), _WINDOW_SCHEMA)
+    bits = broadcast(key_bits(items, "window"))
+    found = text(docs, "doc_id").mapInArrow(_windows(names, widths or [WINDOW], bits), _WINDOW_SCHEMA)
     both = stored(
         found.select(F.col("id").alias("doc_id"), "window", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
         .join(items.withColumnRenamed("id", "item_id"), "window")
         .where("size(slots) = size(doc_slots)")
-        .selectExpr("doc_id", "item_id", "doc_place - place as shift", "place", "of", "slots", "doc_slots").distinct(), "window_matches")
-    place = ["doc_id", "item_id", "shift"]
+        .selectExpr("doc_id", "item_id", "plain", "doc_place - place as shift", "place", "of", "slots", "doc_slots").distinct(), "window_matches")
+    place = ["doc_id", "item_id", "plain", "shift"]
     values = (both.select(*place, F.explode(F.arrays_zip("slots", "doc_slots")).alias("x")).where("x.slots != 0")
               .groupBy(*place, F.col("x.slots").alias("value"))
               .agg((F.min("x.doc_slots") == F.max("x.doc_slots")).cast("int").alias("same"),
@@ -151,10 +196,14 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .groupBy(*place).agg(F.avg("same").alias("consistency"), (F.min("unchanged") == 1).alias("verbatim")))
     places = (both.groupBy(*place).agg(F.count_distinct("place").alias("n"), F.first("of").alias("of")).join(values, place, "left")
               .fillna({"consistency": 1.0, "verbatim": True}).where(F.col("consistency") >= MIN_CONSISTENCY))
-    return (places.groupBy("doc_id", "item_id")
+    # Plain words tell nothing about changed values, so the template's answer goes first.
+    return (places.groupBy("doc_id", "item_id", "plain")
             .agg(F.least(F.sum("n") / F.first("of"), F.lit(1.0)).alias("coverage"), F.min("consistency").alias("consistency"),
                  F.min("verbatim").alias("verbatim"))
-            .where(F.col("coverage") >= MIN_COVERAGE))
+            .where(F.col("coverage") >= MIN_COVERAGE)
+            .groupBy("doc_id", "item_id")
+            .agg(F.max("coverage").alias("coverage"), F.min_by("consistency", "plain").alias("consistency"),
+                 F.min_by("verbatim", "plain").alias("verbatim")))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
