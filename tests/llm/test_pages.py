@@ -38,6 +38,15 @@ def test_marked_elements_end_where_html_ends_them(body, text):
         assert html_text._article(texts, tokens, places, html_text.slots_inside(stream)) == text
 
 
+def test_misleading_article_marks_lose_no_text(spark):
+    bodies = ['<h1 class="post-title">Title</h1><div class="text">all</div>', '<div class="post-title">Title</div><div>the whole article</div>',
+              '<div class="post-title">Long title</div><div>short</div>',
+              "<article><p>marked article</p></article><div>rest</div>", "<section><p>plain</p></section>"]
+    rows = [(i, f"http://a.org/{i}", FRAME.format(b)) for i, b in enumerate(bodies)]
+    found = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {0: "Title all", 1: "Title the whole article", 2: "Long title short", 3: "marked article", 4: "plain"}
+
+
 def test_verdicts_follow_rules_then_aliases(spark):
     rows = [(1, "https://EXAMPLE.com/en/x?q#f"), (2, "http://www.example.com/en/x"), (3, "http://a.net/es/1"), (4, "http://old.org/1"),
             (5, "http://new.org/1#top"), (6, "http://old.org/2"), (7, None), (8, "no scheme"), (9, "http://example.com")]

@@ -4,8 +4,9 @@ A page is a stream of block tags and text slots.  Runs that repeat are folded
 into repeated groups, which leaves few distinct streams per host.  These are
 aligned one after the other: tokens that only some streams have become
 optional groups, and the result is a union-free expression, the host's
-template.  Pages that do not mark their article are read by the template: their
-text slots belong to the article where the host's other pages say so.
+template.  An article mark counts where it holds most of the text on the host's
+pages that have it.  Other pages are read by the template of those that count:
+their text slots belong to the article where their counterparts do.
 """
 
 from __future__ import annotations
@@ -58,6 +59,8 @@ OUTSIDE_NAMES = frozenset("ad ads advert advertisement adverts banner sponsor sp
                           "widget legal copyright disclaimer pagination pager toolbar".split())
 #: Elements and names that mark the article.
 ARTICLE, ARTICLE_NAMES = frozenset(["article", "main"]), frozenset(["article", "content", "main", "post", "entry", "story"])
+#: Elements that a name can mark as the article; on others it tells of a title or another part.
+CONTAINERS = frozenset("body center div section table tbody td tr".split())
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -71,7 +74,7 @@ def _token(tag: str, attributes: str) -> tuple[str, str]:
     names = {w for m in _NAMED.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())}
     if tag in OUTSIDE or (names & OUTSIDE_NAMES and tag not in ("body", "html", "article", "main")):
         return tag, "-"
-    return tag, "+" if tag in ARTICLE or names & ARTICLE_NAMES else ""
+    return tag, "+" if tag in ARTICLE or tag in CONTAINERS and names & ARTICLE_NAMES else ""
 
 
 class _Stream:
@@ -193,7 +196,7 @@ def _closed(group: tuple[str, ...]) -> bool:
     """Whether a group ends in the element where it starts, so that its repeats are siblings."""
     depth: dict[str, int] = {}
     for token in group:
-        tag = token.strip("/+-")
+        tag = token.strip("/+-~")
         if token == SLOT or tag in VOID:
             continue
         depth[tag] = depth.get(tag, 0) + (-1 if token.startswith("/") else 1)
@@ -235,7 +238,8 @@ def slots_inside(stream: tuple[str, ...]) -> tuple[bool | None, ...]:
     """For each token: None unless it is a slot, else whether the slot lies in the article.
 
     A page without a marked article counts as one as a whole, but for the
-    parts that are marked as something else.
+    parts that are marked as something else; so does one whose marks do not
+    count, which end in ``~``.
     """
     plain = [t.rstrip("*?") for t in stream]
     marked = any(t.endswith("+") for t in plain)
@@ -245,7 +249,7 @@ def slots_inside(stream: tuple[str, ...]) -> tuple[bool | None, ...]:
     skip: int | None = None
     inside: int | None = None
     for token in plain:
-        tag = token.strip("/+-")
+        tag = token.strip("/+-~")
         if token == SLOT:
             out.append(skip is None and (inside is not None or not marked))
             continue
@@ -260,7 +264,7 @@ def slots_inside(stream: tuple[str, ...]) -> tuple[bool | None, ...]:
             inside = None if inside is not None and len(opened) <= inside else inside
             continue
         if skip is None:
-            if token.endswith("+") and inside is None:
+            if token.endswith(("+", "~")) and inside is None:
                 inside = len(opened)
             # A header within the article holds its title, any other one the site's.
             if token.endswith("-") or tag == "header" and inside is None:
@@ -285,15 +289,19 @@ def align(template: tuple[str, ...], stream: tuple[str, ...]) -> tuple[str, ...]
 def template_decisions(template: tuple[str, ...], stream: tuple[str, ...]) -> tuple[bool | None, ...]:
     """Whether each slot of ``stream`` lies in the article.
 
-    A page that marks its article is taken at its word; on others each slot
-    follows its counterpart in the template.
+    A page whose article mark counts is taken at its word; on others each slot
+    follows its counterpart in the template, provided that the template's
+    article has a counterpart on the page at all.
     """
     if any(t.rstrip("*").endswith("+") for t in stream):
         return slots_inside(stream)
     own, known = list(slots_inside(stream)), slots_inside(template)
     matcher = SequenceMatcher(None, [t.rstrip("*?") for t in template], [t.rstrip("*?") for t in stream], autojunk=False)
-    for a, b, n in matcher.get_matching_blocks():
-        own[b: b + n] = known[a: a + n]
+    # A slot's counterpart also follows the same tag.
+    same = [(a + 1, b + 1, n - 1) for a, b, n in matcher.get_matching_blocks() if n > 1]
+    if any(any(known[a: a + n]) for a, _, n in same):
+        for a, b, n in same:
+            own[b: b + n] = known[a: a + n]
     return tuple(own)
 
 
@@ -321,20 +329,40 @@ def _key(host: str, stream: str) -> int:
     return xxhash.xxh64_intdigest(f"{host} {stream}") - (1 << 63)
 
 
+_STREAM_SCHEMA = "host string, stream string, marks string, inside long, outside long"
+
+
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's stream, its article marks, and the characters within these and in the rest that may be the article."""
     for batch in batches:
-        streams = [" ".join(fold(page_stream(h.as_py() or "")[0])[0]) for h in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(streams, pa.string())], names=["host", "stream"])
+        rows = []
+        for html in batch.column(1).to_pylist():
+            tokens, texts = page_stream(html or "")
+            stream, where = fold(tokens)
+            marks = sorted({t.rstrip("*") for t in stream if t.rstrip("*").endswith("+")})
+            inside = len(_article(texts, tokens, where, slots_inside(stream)))
+            every = len(_article(texts, tokens, where, slots_inside(tuple(t.replace("+", "~") for t in stream)))) if marks else inside
+            rows.append((" ".join(stream), " ".join(marks), inside, every - inside))
+        columns = list(zip(*rows)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(
+            columns, (pa.string(), pa.string(), pa.int64(), pa.int64())))], names=["host", "stream", "marks", "inside", "outside"])
+
+
+def weigh_marks(streams: DataFrame) -> DataFrame:
+    """``streams`` with the column ``read``: the stream, with ``~`` for article marks that hold less than half of the host's text."""
+    held = streams.groupBy("host", "marks").agg((F.sum("inside") >= F.sum("outside")).alias("count"))
+    return streams.join(held, ["host", "marks"]).withColumn("read", F.when(F.col("count"), F.col("stream"))
+                                                            .otherwise(F.translate("stream", "+", "~"))).drop("count")
 
 
 def _changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams for which the host's template decides otherwise than the page alone."""
+    """Streams for which the host's pages decide otherwise than the page alone."""
     for batch in batches:
         out = []
-        for host, stream, template in zip(*(c.to_pylist() for c in batch.columns)):
-            tokens = tuple(stream.split(" "))
-            decided = template_decisions(tuple(template.split(" ")), tokens)
-            if decided != slots_inside(tokens):
+        for host, stream, read, template in zip(*(c.to_pylist() for c in batch.columns)):
+            tokens = tuple(read.split(" "))
+            decided = slots_inside(tokens) if template is None else template_decisions(tuple(template.split(" ")), tokens)
+            if decided != slots_inside(tuple(stream.split(" "))):
                 out.append((_key(host, stream), "".join("1" if x else "0" for x in decided)))
         yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in out], pa.int64()), pa.array([m for _, m in out], pa.string())],
                                          names=["key", "mask"])
@@ -388,10 +416,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     ship_package(spark)
     rows = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), "html")
-    streams = stored(rows.select("host", "html").mapInArrow(_streams, "host string, stream string")
-                     .groupBy("host", "stream").agg(F.count(F.lit(1)).alias("n")), "page_streams")
-    templates = host_templates(streams).select("host", F.col("stream").alias("template"))
-    changed = stored(streams.select("host", "stream").join(templates, "host").mapInArrow(_changed, "key long, mask string"), "page_decisions")
+    streams = stored(weigh_marks(stored(
+        rows.select("host", "html").mapInArrow(_streams, _STREAM_SCHEMA).groupBy("host", "stream", "marks")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("inside").alias("inside"), F.sum("outside").alias("outside")), "page_streams")), "weighed_streams")
+    marked = streams.where(F.contains("read", F.lit("+"))).select("host", F.col("read").alias("stream"), "n")
+    templates = host_templates(marked).select("host", F.col("stream").alias("template"))
+    changed = stored(streams.select("host", "stream", "read").join(templates, "host", "left").select("host", "stream", "read", "template")
+                     .mapInArrow(_changed, "key long, mask string"), "page_decisions")
     bits = spark.sparkContext.broadcast(key_bits(changed, "key"))
     kind = lambda c: rows.schema[c].dataType.simpleString()
     read = stored(rows.mapInArrow(_extract(bits), f"page_id {kind('page_id')}, url {kind('url')}, key long, html string, text string"),
