@@ -68,3 +68,17 @@ def test_aliases_from_markup(spark):
     pages = spark.createDataFrame([(1, "http://a.org", html), (2, "http://d.org", None), (3, None, html)], PAGES)
     assert {tuple(r) for r in url_rules.page_aliases(pages).collect()} == {
         ("http://a.org", "https://b.org/?a=1&b=2"), ("http://a.org", "https://c.org/")}
+
+
+@pytest.mark.parametrize("target, url", [
+    ("/es/page", "https://a.net/es/page"), ("//b.net/es/1", "https://b.net/es/1"), ("x?q=/../y", "https://a.net/d/x?q=/../y"),
+    ("../es/./x", "https://a.net/es/x"), ("?p=2", "https://a.net/d/e?p=2"), ("mailto:x", None)])
+def test_relative_aliases_in_tags_of_any_length(spark, target, url):
+    html = f'<link data-x="{"x" * 5000}" rel="canonical" href="{target}"><meta http-equiv="refresh" content="0; url={target}">'
+    pages = spark.createDataFrame([(1, "https://a.net/d/e?q=1#f", html)], PAGES)
+    assert {r.dst for r in url_rules.page_aliases(pages).collect()} == ({url} if url else set())
+
+
+def test_blocked_canonical_path_blocks_the_page(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/p", '<link rel="canonical" href="/es/page">')], PAGES)
+    assert [r.verdict for r in url_rules.judge_urls(pages, url_rules.page_aliases(pages)).collect()] == ["block"]

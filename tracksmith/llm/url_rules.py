@@ -67,14 +67,34 @@ def url_key(url: Column) -> Column:
     return F.xxhash64(url_host(url), F.regexp_replace(F.regexp_extract(_after_scheme(url), "^[^/?#]*([^#]*)", 1), "/$", ""))
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The URL that ``target`` means on the page ``base``, without . and .. in relative paths; null when it is no web address."""
+    scheme, site = F.regexp_extract(base, "^[^:/?#]*:", 0), F.regexp_extract(base, "^[^:/?#]*://[^/?#]*", 0)
+    path = url_path(base)
+    # Path and the rest of the target, from the site's root on.
+    whole = (F.when(target.startswith("/"), target)
+             .when(target.rlike("^[?]"), F.concat(path, target))
+             .otherwise(F.concat(F.coalesce(F.nullif(F.regexp_extract(path, "^.*/", 0), F.lit("")), F.lit("/")), target)))
+    parts = F.split(F.regexp_extract(whole, "^/?([^?#]*)", 1), "/")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda out, x: (
+        F.when(x == "..", F.slice(out, 1, F.greatest(F.size(out) - 1, F.lit(0)))).when(x == ".", out).otherwise(F.concat(out, F.array(x)))))
+    last = F.when(F.element_at(parts, -1).isin(".", "..") & (F.size(kept) > 0), "/").otherwise("")
+    relative = F.concat(site, F.lit("/"), F.array_join(kept, "/"), last, F.regexp_extract(whole, "[?#].*$", 0))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (target == "") | (site == ""), F.lit(None))
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("#"), base)
+            .otherwise(relative))
+
+
 def page_aliases(pages: DataFrame) -> DataFrame:
     """(src, dst) URLs that a page names as its canonical address or redirects to."""
-    tags = F.filter(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]{0,4000}>"), F.lit(0)),
+    tags = F.filter(F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*+>"), F.lit(0)),
                     lambda t: t.rlike(r"""(?i)\brel\s*=\s*["']?canonical\b|\bhttp-equiv\s*=\s*["']?refresh\b"""))
-    target = F.regexp_extract("tag", r"""(?i)(?:\bhref\s*=\s*["']?|\burl\s*=\s*["']?)([^"'\s>]+)""", 1)
+    target = F.regexp_extract("tag", r"""(?i)(?:\bhref\s*=\s*["']?|\burl\s*=\s*["']?)\s*([^"'\s>]+)""", 1)
     named = F.col("html").rlike("(?i)canonical|http-equiv")
     return (pages.where(named & F.col("url").isNotNull()).select(F.col("url").alias("src"), F.explode(tags).alias("tag"))
-            .select("src", F.regexp_replace(target, "&amp;", "&").alias("dst")).where(F.instr("dst", "://") > 0))
+            .select("src", resolved(F.regexp_replace(target, "&amp;", "&"), F.col("src")).alias("dst")).where("dst is not null"))
 
 
 def judge_urls(pages: DataFrame, aliases: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
