@@ -90,6 +90,15 @@ def test_personal_data_spans(documents):
     assert masked[900] is None
 
 
+def test_short_passwords_are_masked(documents):
+    # Made-up passwords for the test.
+    rows = [(11, "password: Summer2024! is set"), (12, "use pwd=hunter2, then go"), (13, "the password is long: see page 2")]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(rows + PERSONAL + ODD)).collect()}
+    assert masked[11] == "password: <secret> is set"
+    assert masked[12] == "use pwd=<secret>, then go"
+    assert masked[13] == rows[2][1]
+
+
 def test_quality_rule_counts_and_bound(documents, spark):
     text = "a b c x a b c\nsame line\nsame line\n # $x"
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")

@@ -30,12 +30,16 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+#: Words that announce a secret.
+GAZETTEER = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "credential", "credentials", "auth", "bearer")
+#: Possible secrets: long runs with letters and digits, and any word that the gazetteer and = or : introduce.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
+    r"""|(?<=[=:\x20\t"'])(?<=(?<![A-Za-z])(?i:""" + "|".join(GAZETTEER) + r""")["']?[\x20\t]{0,3}[=:]{1,2}[\x20\t]{0,3}["']?)"""
+    r"""[^\s"'=:][^\s"']*(?<![,;.)\]}>])""")
 SECRET = "secret"
 KINDS = (*PATTERNS, SECRET)
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: Words that announce a secret.
-GAZETTEER = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "credential", "credentials", "auth", "bearer")
 #: One vote each on a candidate ``c`` with fields ``found`` and ``before`` (the 32 characters before it).
 LABELERS = {
     "form": "c.found rlike '^([0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|ghp_[0-9A-Za-z]{30,}|sk-[0-9A-Za-z-]{20,})$'",
@@ -83,7 +87,7 @@ CHECKS = {
 
 def _secret_inputs(docs: DataFrame, text: str, name: str) -> DataFrame:
     """``docs`` with its possible secrets (start, end and the classifier's inputs, 0 or 1) in the array ``name``."""
-    found = F.transform(_located(text, CANDIDATE, "[0-9][A-Za-z_-]|[A-Za-z_-][0-9]"), lambda x: F.struct(
+    found = F.transform(_located(text, CANDIDATE, "[0-9][A-Za-z_-]|[A-Za-z_-][0-9]|[=:]"), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), x["found"].alias("found"),
         F.substring(F.col(text), F.greatest(x["start"] - 31, F.lit(1)), F.least(x["start"], F.lit(32))).alias("before")))
     inputs = ", ".join(f"'{k}', cast({test} as int)" for k, test in (LABELERS | FORM).items())
