@@ -201,6 +201,11 @@ def test_license_scan(documents):
     assert (found[3].n_base, found[3].first_word, found[3].labels, found[3].score) == (0, None, "", 0.0)
 
 
+def test_long_license_expressions_are_read_to_their_end():
+    text = f"<!-- SPDX-License-Identifier: ({' OR '.join(['MIT'] * 400)} OR ISC) AND MPL-2.0--> GPL-2.0"
+    assert licenses.LicenseScanner().scan(text)[5] == "isc,mit,mpl"
+
+
 @pytest.mark.parametrize("expression, strictness", [
     ("mit or gpl-3.0 and apache-2.0", 0.1), ("(mit or gpl-3.0) and apache-2.0", 0.2),
     ("gpl-2.0 with classpath-exception-2.0", 0.6), ("and mit", None), ("(mit", None)])

@@ -52,7 +52,9 @@ NAME_EVIDENCE, NOTICE_EVIDENCE, TAG_EVIDENCE = 0.8, 0.9, 1.0
 
 _NOT_WORD = bytes(c for c in range(128) if not (48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122))
 _TO_WORDS = bytes.maketrans(_NOT_WORD + bytes(range(65, 91)), b" " * len(_NOT_WORD) + bytes(range(97, 123)))
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
+#: Ends of a line or comment, where an expression ends too.
+_ENDS = ("\r", "\n", "*/", "-->")
+_TOKEN = re.compile(r"[()\r\n]|\*/|-->|[A-Za-z0-9](?:(?!-->)[A-Za-z0-9.+-])*")
 
 
 @dataclass(frozen=True)
@@ -70,16 +72,18 @@ def _identifier(name: str) -> Terms:
     return Terms(frozenset([name]), UNKNOWN_STRICTNESS)
 
 
-def to_postfix(expression: str) -> list[str] | None:
-    """The expression's tokens in postfix order; None when it isn't well formed.
+def to_postfix(expression: str, start: int = 0) -> list[str] | None:
+    """The tokens of the expression from ``start`` on in postfix order; None when it isn't well formed.
 
-    Reading stops at the first place where the expression is complete and the
+    Reading stops at the end of the line or comment, and at the first place where the expression is complete and the
     next word is no operator, so text after an expression does no harm.
     """
     out: list[str] = []
     waiting: list[str] = []
     operand = False
-    for token in (m.group(0).lower() for m in _TOKEN.finditer(expression)):
+    for token in (m.group(0).lower() for m in _TOKEN.finditer(expression, start)):
+        if token in _ENDS:
+            break
         if token == "(":
             if operand:
                 break
@@ -107,9 +111,9 @@ def to_postfix(expression: str) -> list[str] | None:
     return out + waiting[::-1]
 
 
-def evaluate(expression: str) -> Terms | None:
-    """Labels and strictness of a licence expression; None when it isn't well formed."""
-    postfix = to_postfix(expression)
+def evaluate(expression: str, start: int = 0) -> Terms | None:
+    """Labels and strictness of the licence expression from ``start`` on; None when it isn't well formed."""
+    postfix = to_postfix(expression, start)
     if postfix is None:
         return None
     stack: list[tuple[str, Terms]] = []
@@ -161,7 +165,7 @@ class LicenseScanner:
                 places.append(word)
         lowered = data.decode("latin-1").lower()
         for end, _ in self._tags.iter(lowered):
-            terms = evaluate(re.split(r"[\r\n]|\*/|-->", lowered[end + 1: end + 1000], maxsplit=1)[0])
+            terms = evaluate(lowered, end + 1)
             if terms:
                 labels |= terms.labels
                 score = TAG_EVIDENCE
