@@ -169,7 +169,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataF
         kept = totals[0] >= min_count
         return restore(keys[kept]), totals[0][kept]
 
-    def places_of_frequent(totals: np.ndarray) -> np.ndarray:
+    def places_of_frequent(_: int, totals: np.ndarray) -> np.ndarray:
         """Numbers from 1 on for the shard's frequent keys, 0 for all others."""
         kept = totals >= min_count
         return np.cumsum(kept, axis=1) * kept

@@ -25,9 +25,9 @@ KEYS_PER_SHARD = 3_000_000
 SUMMARY = -2
 
 FILTER_SCHEMA = "shard int, n long, runs binary, remainders binary, counts binary, block long, role int"
-ANSWER_SCHEMA = "role int, block long, shard int, n long, keys binary, totals binary"
+ANSWER_SCHEMA = "role int, block long, shard int, n long, width int, keys binary, totals binary"
 _ANSWER = pa.schema([("role", pa.int32()), ("block", pa.int64()), ("shard", pa.int32()), ("n", pa.int64()),
-                     ("keys", pa.binary()), ("totals", pa.binary())])
+                     ("width", pa.int32()), ("keys", pa.binary()), ("totals", pa.binary())])
 
 Summary = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -56,7 +56,7 @@ def filter_rows(block: int, role: int, keys: np.ndarray, counts: np.ndarray, bit
 
 
 def corpus_totals(sent: DataFrame, bits: int, roles: int, summarise: Summary,
-                  answer: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+                  answer: Callable[[int, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Add up the filters of all blocks, as rows of ANSWER_SCHEMA.
 
     Each filter is answered by the totals of its keys: those over the blocks of
@@ -64,7 +64,7 @@ def corpus_totals(sent: DataFrame, bits: int, roles: int, summarise: Summary,
     answered but not counted.  ``summarise`` gets each shard's distinct keys and
     their totals (one row per role) and returns keys and one number for each,
     which come as a row of role SUMMARY.  ``answer`` may turn the totals into other
-    numbers, of the same shape, before they are sent to the blocks.
+    rows of numbers for the blocks of a role.
     """
     ship_package(sent.sparkSession)
 
@@ -77,22 +77,22 @@ def corpus_totals(sent: DataFrame, bits: int, roles: int, summarise: Summary,
         for row, part, a, b in zip(rows, parts, ends, ends[1:]):
             if row["role"] >= 0:
                 totals[row["role"], places[a:b]] += unpack(part.counts, part.n).astype(np.int64)
-        values = answer(totals) if answer else totals
-        answers = [(r["role"], r["block"], shard, p.n, None, pack(values[:, places[a:b]].reshape(-1)))
+        values = {r: answer(r, totals) if answer else totals for r in {row["role"] for row in rows}}
+        answers = [(r["role"], r["block"], shard, p.n, len(values[r["role"]]), None, pack(values[r["role"]][:, places[a:b]].reshape(-1)))
                    for r, p, a, b in zip(rows, parts, ends, ends[1:])]
         found, numbers = summarise(keys, totals)
-        answers.append((SUMMARY, None, shard, len(found), pack(found), pack(numbers)))
+        answers.append((SUMMARY, None, shard, len(found), 1, pack(found), pack(numbers)))
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*answers), _ANSWER)], schema=_ANSWER)
 
     return sent.groupBy("shard").applyInArrow(merge, ANSWER_SCHEMA)
 
 
-def block_totals(answers: pa.Table, roles: int) -> np.ndarray:
-    """One row of totals per role for a block's ordered keys, from all answers to the block."""
+def block_totals(answers: pa.Table) -> np.ndarray:
+    """The rows of numbers for a block's ordered keys, from all answers to the block."""
     rows = sorted(answers.to_pylist(), key=lambda r: r["shard"])
     if not rows:
-        return np.zeros((roles, 0), np.int64)
-    return np.concatenate([unpack(r["totals"], roles * r["n"]).astype(np.int64).reshape(roles, -1) for r in rows], axis=1)
+        return np.zeros((1, 0), np.int64)
+    return np.concatenate([unpack(r["totals"], r["width"] * r["n"]).astype(np.int64).reshape(r["width"], -1) for r in rows], axis=1)
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame, step: Callable[[dict, pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -30,9 +30,11 @@ from tracksmith.session import ship_package
 #: Longest n-gram of the model.
 ORDER = 3
 #: Tokens after which a block is closed.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 #: One training text in so many is left out of the counts to learn the weights.
-DELETED_PART = 10
+DELETED_PART = 20
+#: Two n-grams of several words share a key by chance once in 2 to the power of this number.
+CHANCE_BITS = 20
 #: Learning stops once the mean log10 probability of a deleted token gains less.
 MIN_GAIN = 1e-5
 MAX_ROUNDS = 60
@@ -44,20 +46,27 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _CLASSES = 64
 
 
-def ngram_keys(tokens: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
+def key_mask(n_keys: int) -> np.uint64:
+    """The bits of an n-gram's hash that are kept where there are ``n_keys`` n-grams."""
+    return np.uint64((1 << 64) - (1 << max(3, 64 - CHANCE_BITS - n_keys.bit_length())))
+
+
+def ngram_keys(tokens: np.ndarray, first: np.ndarray, order: int, mask: np.uint64) -> np.ndarray:
     """Keys of the n-grams that end at each token, one row per length from 1 to ``order``.
 
     ``first`` marks the tokens that begin a text.  The lowest three bits of a
-    key hold its length.
+    key hold its length.  Single tokens keep all other bits of their hash,
+    longer n-grams those of ``mask``.
     """
-    out, state, before = [], mix(tokens), tokens
-    for n in range(order):
-        if n:
-            before = np.concatenate(([_BEFORE], before[:-1]))
-            before[first] = _BEFORE
-            state = mix(state * _STEP + before)
-        out.append((state & ~np.uint64(7)) | np.uint64(n))
-    return np.array(out, dtype=np.uint64).reshape(order, len(tokens))
+    out = np.empty((order, len(tokens)), dtype=np.uint64)
+    state, before = mix(tokens), tokens
+    out[0] = state & ~np.uint64(7)
+    for n in range(1, order):
+        before = np.concatenate(([_BEFORE], before[:-1]))
+        before[first] = _BEFORE
+        state = mix(state * _STEP + before)
+        out[n] = (state & mask) | np.uint64(n)
+    return out
 
 
 def estimates(counts: np.ndarray, first: np.ndarray, n_texts: int, n_tokens: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,18 +139,18 @@ def _block_tokens(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.cumsum([0, *block["sizes"][:-1]])
 
 
-def _block_counts(block: dict, answers: pa.Table, order: int, deleted: bool) -> tuple[np.ndarray, np.ndarray]:
-    """(count of the n-gram of each length that ends at each token, first tokens); without deleted texts if asked."""
+def _block_counts(block: dict, answers: pa.Table, order: int, mask: np.uint64, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """(count of the n-gram of each length that ends at each token, first tokens), from one row of the answers."""
     tokens, first = _block_tokens(block)
-    _, places = np.unique(ngram_keys(tokens, first, order), return_inverse=True)
-    totals = corpus_counts.block_totals(answers, 2)
-    counts = totals[COUNTED] if deleted else totals.sum(axis=0)
-    return counts[places.reshape(order, -1)], first
+    _, places = np.unique(ngram_keys(tokens, first, order, mask), return_inverse=True)
+    return corpus_counts.block_totals(answers)[row][places.reshape(order, -1)], first
 
 
-def learn_weights(deleted: DataFrame, order: int) -> np.ndarray:
+def learn_weights(deleted: DataFrame, order: int, unseen: float) -> np.ndarray:
     """Mixture weights per context class from the stored estimates of deleted tokens.
 
+    ``unseen`` is the even share, the same for all tokens.
+
     Every round adds up, per class, the share that each estimate has in the
     probability of its tokens.  One token is added to each share, so that no
     weight becomes zero.
@@ -156,8 +165,9 @@ def learn_weights(deleted: DataFrame, order: int) -> np.ndarray:
             for batch in batches:
                 for row in batch.to_pylist():
                     kind = unpack(row["kinds"], row["n"]).astype(np.int64)
-                    parts = np.frombuffer(row["estimates"], dtype=np.float32).reshape(order + 1, -1) * now[kind].T
-                    sums = parts.sum(axis=0)
+                    known = np.frombuffer(row["estimates"], dtype=np.float32).reshape(order, -1)
+                    parts = [share * now[kind, k] for k, share in enumerate([unseen, *known])]
+                    sums = sum(parts)
                     for k in range(order + 1):
                         total[:, k] += np.bincount(kind, parts[k] / sums, minlength=len(total))
                     log_sum, n = log_sum + float(np.log10(sums).sum()), n + row["n"]
@@ -197,39 +207,45 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     sizes = {r["role"]: r for r in blocks.groupBy("role").agg(F.sum("n_texts").alias("texts"), F.sum("n_tokens").alias("tokens")).collect()}
     texts = {r: sizes[r]["texts"] if r in sizes else 0 for r in (COUNTED, DELETED)}
     tokens = {r: sizes[r]["tokens"] if r in sizes else 0 for r in (COUNTED, DELETED)}
-    bits = corpus_counts.shard_bits(order * sum(r["tokens"] for r in sizes.values()))
+    n_keys = order * sum(r["tokens"] for r in sizes.values())
+    bits, mask = corpus_counts.shard_bits(n_keys), key_mask(n_keys)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = batch.slice(i, 1).to_pylist()[0]
-                keys, counts = np.unique(ngram_keys(*_block_tokens(block), order), return_counts=True)
+                keys, counts = np.unique(ngram_keys(*_block_tokens(block), order, mask), return_counts=True)
                 yield corpus_counts.filter_rows(block["block"], block["role"], keys, counts, bits)
 
     def known_words(keys: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         single = keys & np.uint64(7) == 0
         return np.zeros(1, np.uint64), np.array([np.count_nonzero(totals[:, single].any(axis=0))])
 
+    def totals_for(role: int, totals: np.ndarray) -> np.ndarray:
+        """The counts in all training texts; deleted texts also get those without any of them."""
+        every = totals.sum(axis=0, keepdims=True)
+        return np.concatenate([every, totals[:1]]) if role == DELETED else every
+
     sent = blocks.mapInArrow(send, corpus_counts.FILTER_SCHEMA)
-    answers = stored(corpus_counts.corpus_totals(sent, bits, 2, known_words), "ngram_totals")
+    answers = stored(corpus_counts.corpus_totals(sent, bits, 2, known_words, totals_for), "ngram_totals")
     n_words = sum(int(unpack(r["totals"], 1)[0]) for r in answers.where(F.col("role") == corpus_counts.SUMMARY).select("totals").collect())
 
     def deleted_estimates(block: dict, given: pa.Table) -> pa.Table:
-        counts, first = _block_counts(block, given, order, deleted=True)
+        counts, first = _block_counts(block, given, order, mask, row=1)
         kind, parts = estimates(counts, first, texts[COUNTED], tokens[COUNTED], n_words)
-        return pa.table({"n": pa.array([len(kind)], pa.int64()), "kinds": [pack(kind)], "estimates": [parts.astype(np.float32).tobytes()]})
+        return pa.table({"n": pa.array([len(kind)], pa.int64()), "kinds": [pack(kind)], "estimates": [parts[1:].astype(np.float32).tobytes()]})
 
     chosen = F.col("role") == DELETED
     held = stored(corpus_counts.with_answers(blocks.where(chosen), answers.where(chosen), deleted_estimates,
                                              "n long, kinds binary, estimates binary"), "deleted_estimates")
-    weights = learn_weights(held, order)
+    weights = learn_weights(held, order, 1 / (n_words + 1))
     n_texts, n_tokens = sum(texts.values()), sum(tokens.values())
     id_arrow = docs.limit(0).select("doc_id").toArrow().schema.field(0).type
 
     def score(block: dict, given: pa.Table) -> pa.Table:
-        counts, first = _block_counts(block, given, order, deleted=False)
+        counts, first = _block_counts(block, given, order, mask, row=0)
         kind, parts = estimates(counts, first, n_texts, n_tokens, n_words)
-        mixed = np.log10(np.einsum("kn,nk->n", parts, weights[kind]))
+        mixed = np.log10(sum(share * weights[kind, k] for k, share in enumerate(parts)))
         base = np.log10((counts[0] + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
         return pa.table({"doc_id": pa.array(block["doc_ids"], id_arrow), "n_tokens": pa.array(block["sizes"], pa.int64()),
                          "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), first),

@@ -318,7 +318,7 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> Data
     def finish(block: dict, given: pa.Table) -> pa.Table:
         pairs = unpack(block["pairs"], block["n_pairs"])
         counts = np.empty(len(pairs), dtype=np.int64)
-        counts[np.argsort(permute(pairs))] = corpus_counts.block_totals(given, 1)[0]
+        counts[np.argsort(permute(pairs))] = corpus_counts.block_totals(given)[0]
         top = counts == best_counts.value[(pairs // np.uint64(n_pieces)).astype(np.int64)]
         ends = np.cumsum([0, *block["n_links"]])
         links = unpack(block["links"], int(ends[-1])).astype(np.int64)
