@@ -30,6 +30,8 @@ MIN_COUNT = 30
 TOP = 2000
 #: A phrase is dropped when a longer one accounts for this share of it, in per cent.
 COVERED_PERCENT = 80
+#: Parts of each language's phrases that are ranked apart before the whole.
+RANKED_PARTS = 64
 SCORE_UNIT = 2_000_000
 NO_LANGUAGE = "und"
 #: Numbers of words and pairs take at most so many bits of a packed key.
@@ -251,8 +253,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     covers = within.groupBy("lang", F.array_join(F.slice("words", F.col("start"), F.col("k")), " ").alias("phrase")).agg(F.max("f").alias("longer"))
     kept = scored.join(covers, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (_exact("longer") * 100 < _exact("a") * COVERED_PERCENT))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each of many parts first, so that no task sorts all phrases of a language.
+    kept = kept.withColumn("deal", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    first = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "deal").orderBy(*order))).where(F.col("rank") <= top)
+    best = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return best.join(sizes, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
