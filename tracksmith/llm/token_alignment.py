@@ -34,15 +34,14 @@ from tracksmith.llm.tables import read_table, stored
 from tracksmith.session import ship_package
 
 #: Characters of the words that a Python worker remembers before it starts afresh.
-REMEMBERED_CHARS = 4_000_000
-#: Longer runs are encoded each time.
-LONGEST_REMEMBERED = 100
+REMEMBERED_CHARS = 3_000_000
 #: Links after which a block is closed.
-BLOCK_LINKS = 1_500_000
+BLOCK_LINKS = 1_000_000
 #: Characters of the texts encoded together.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 500_000
 PIECE_BLANK = "▁"
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BLANKS = re.compile(f"[{_BLANK}]")
 #: Neither vocabulary has tokens that go on after a blank, carriage returns aside, so these runs can be encoded apart.
 _RUN = re.compile(f"[{_BLANK}]*[^{_BLANK}]+(?:\r[{_BLANK}]*[^{_BLANK}]*)*|[{_BLANK}]+")
 #: No piece holds a line feed, so one before a run keeps the library's own first blank apart from it.
@@ -60,6 +59,42 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, one range after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
+
+
+class _Side:
+    """One vocabulary: its tokens' bytes, and the tokens of all remembered runs, one run after the other."""
+
+    def __init__(self, spelling: list[bytes]):
+        self.spelling = spelling
+        self.sizes = np.array([len(s) for s in spelling])
+        self.forget()
+
+    def forget(self) -> None:
+        self._tokens, self._starts, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def spells(self, tokens: list[int], data: bytes) -> bool:
+        return b"".join(map(self.spelling.__getitem__, tokens)) == data
+
+    def remember(self, tokens: np.ndarray, lengths: np.ndarray) -> None:
+        self._starts = np.concatenate((self._starts, len(self._tokens) + np.cumsum(lengths) - lengths))
+        self._lengths = np.concatenate((self._lengths, lengths))
+        self._tokens = np.concatenate((self._tokens, tokens.astype(np.int32)))
+
+    def has_tokens(self, runs: np.ndarray) -> np.ndarray:
+        return self._lengths[runs] > 0
+
+    def of_runs(self, runs: np.ndarray, n_runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(tokens of the numbered runs, their number in each text), for texts of so many runs."""
+        lengths = self._lengths[runs]
+        sums = np.concatenate(([0], np.cumsum(lengths)))
+        ends = np.cumsum(n_runs)
+        return self._tokens[_ranges(self._starts[runs], lengths)].astype(np.int64), sums[ends] - sums[ends - n_runs]
+
+
 class TwoTokenizers:
     """Encodes texts with both vocabularies, a blank set before each text."""
 
@@ -69,48 +104,64 @@ class TwoTokenizers:
         self._b = SentencePieceProcessor(model_proto=model)
         alphabet = byte_alphabet()
         names = {i: t for t, i in self._a.get_vocab().items()}
-        self._spelling_a = [bytes(alphabet[c] for c in names[i]) if i in names and set(names[i]) <= alphabet.keys() else b""
-                            for i in range(max(names) + 1)]
-        self._spelling_b = []
+        self.a = _Side([bytes(alphabet[c] for c in names[i]) if i in names and set(names[i]) <= alphabet.keys() else b""
+                        for i in range(max(names) + 1)])
+        spelling = []
         for i in range(self._b.get_piece_size()):
             piece = self._b.id_to_piece(i)
             if re.search(f"[^{_BLANK}{PIECE_BLANK}](?!\r)[{_BLANK}{PIECE_BLANK}]|{_GUARD}", piece):
                 raise ValueError("pieces across words are not supported")
-            self._spelling_b.append(bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(PIECE_BLANK, " ").encode())
+            spelling.append(bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(PIECE_BLANK, " ").encode())
+        self.b = _Side(spelling)
         self._guard = len(self._b.encode(_GUARD))
-        self.sizes_a = np.array([len(s) for s in self._spelling_a])
-        self.sizes_b = np.array([len(s) for s in self._spelling_b])
-        self._known: dict[str, tuple | None] = {}
+        self._known: dict[str, int] = {}
         self._chars = 0
 
-    def _encode(self, runs: list[str]) -> dict[str, tuple | None]:
-        """(tokens, pieces) of each run; None where either does not spell the run."""
-        out: dict[str, tuple | None] = {}
-        found = zip(runs, self._a.encode_batch_fast(runs, add_special_tokens=False), self._b.encode([_GUARD + r for r in runs], num_threads=1))
-        for run, a, b in found:
-            ids, b, data = a.ids, b[self._guard:], run.encode("utf-8", "surrogatepass")
-            same = b"".join([self._spelling_a[i] for i in ids]) == data == b"".join([self._spelling_b[i] for i in b])
-            out[run] = (tuple(ids), tuple(b)) if same else None
-        return out
-
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """(tokens, pieces) of each text; both are empty where the two do not spell the same bytes."""
+    def _encode(self, text: str) -> tuple[list[int], list[int]] | None:
+        """(tokens, pieces) of runs of text; None where either does not spell them."""
+        a, b = self._a.encode(text, add_special_tokens=False).ids, self._b.encode(_GUARD + text)[self._guard:]
+        data = text.encode("utf-8", "surrogatepass")
+        return (a, b) if self.a.spells(a, data) and self.b.spells(b, data) else None
+
+    def _learn(self, runs: list[str]) -> None:
+        """Number new runs and remember their tokens.
+
+        Runs that begin with a blank and end without one are encoded as one
+        text, whose tokens end where its runs do.
+        """
+        joined = [r for r in runs if not _BLANKS.match(r[-1])]
+        together = self._encode("".join(joined)) if joined else None
+        if together:
+            ends = np.cumsum([len(r.encode("utf-8", "surrogatepass")) for r in joined])
+            for side, tokens in zip((self.a, self.b), together):
+                tokens = np.array(tokens, dtype=np.int64)
+                last = np.searchsorted(np.cumsum(side.sizes[tokens]), ends) + 1
+                side.remember(tokens, np.diff(last, prepend=0))
+            self._known.update(zip(joined, range(len(self._known), len(self._known) + len(joined))))
+        for run in [r for r in runs if r not in self._known]:
+            found = self._encode(run)
+            self._known[run] = len(self._known)
+            for side, tokens in zip((self.a, self.b), found or ([], [])):
+                side.remember(np.array(tokens, dtype=np.int64), np.array([len(tokens)]))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For A and for B, (tokens of all texts, number in each text); none for texts that the two do not spell alike."""
         if self._chars > REMEMBERED_CHARS:
             self._known, self._chars = {}, 0
-        known, runs = self._known, [_RUN.findall(" " + t) if t else [] for t in texts]
-        new = self._encode([r for r in set(chain.from_iterable(runs)) if r not in known])
-        known.update(new)
-        out = []
-        for parts in runs:
-            found = [known[r] for r in parts]
-            out.append(([], []) if None in found else (list(chain.from_iterable([a for a, _ in found])),
-                                                       list(chain.from_iterable([b for _, b in found]))))
-        for run in new:
-            if len(run) > LONGEST_REMEMBERED:
-                del known[run]
-            else:
-                self._chars += len(run)
-        return out
+            self.a.forget()
+            self.b.forget()
+        runs = [_RUN.findall(" " + t) if t else [] for t in texts]
+        new = [r for r in set(chain.from_iterable(runs)) if r not in self._known]
+        self._learn(new)
+        self._chars += sum(map(len, new))
+        n_runs = np.fromiter(map(len, runs), np.int64, len(runs))
+        places = np.fromiter(map(self._known.__getitem__, chain.from_iterable(runs)), np.int64, int(n_runs.sum()))
+        unlike = ~(self.a.has_tokens(places))
+        if unlike.any():
+            text = np.repeat(np.arange(len(runs)), n_runs)
+            dropped = np.isin(text, text[unlike])
+            places, n_runs = places[~dropped], np.bincount(text[~dropped], minlength=len(runs))
+        return [side.of_runs(places, n_runs) for side in (self.a, self.b)]
 
 
 def uneven_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -146,12 +197,6 @@ def uneven_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     return np.array(out, dtype=np.int64).reshape(-1, 4)
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its length, one range after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
-
-
 def _group_numbers(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The group of each of ``n`` tokens, given the uneven groups' ranges of them."""
     opens = np.ones(n, dtype=np.int64)
@@ -162,11 +207,10 @@ def _group_numbers(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class Alignment:
     """Groups and links of the tokens of several texts, held one after the other."""
 
-    def __init__(self, pairs: list[tuple[list[int], list[int]]], sizes_a: np.ndarray, sizes_b: np.ndarray):
-        self.sizes = np.array([(len(a), len(b)) for a, b in pairs], dtype=np.int64).reshape(-1, 2)
-        self.a = np.fromiter(chain.from_iterable(a for a, _ in pairs), np.int64, int(self.sizes[:, 0].sum()))
-        self.b = np.fromiter(chain.from_iterable(b for _, b in pairs), np.int64, int(self.sizes[:, 1].sum()))
-        uneven = uneven_groups(np.cumsum(sizes_a[self.a]), np.cumsum(sizes_b[self.b]))
+    def __init__(self, texts: list[str | None], both: TwoTokenizers):
+        (self.a, n_a), (self.b, n_b) = both.encode([t or "" for t in texts])
+        self.sizes = np.stack((n_a, n_b), axis=1)
+        uneven = uneven_groups(np.cumsum(both.a.sizes[self.a]), np.cumsum(both.b.sizes[self.b]))
         self.group_a = _group_numbers(len(self.a), uneven[:, 0], uneven[:, 1])
         self.group_b = _group_numbers(len(self.b), uneven[:, 2], uneven[:, 3])
         self.in_a, self.in_b = np.bincount(self.group_a), np.bincount(self.group_b)
@@ -233,7 +277,9 @@ class _Block:
     def close(self, block: int) -> dict:
         """The stored form: links name the block's distinct pairs, the most frequent ones first."""
         links, sizes = np.concatenate(self.links), np.array([r[4] for r in self.rows])
-        pairs, places, uses = np.unique(links, return_inverse=True, return_counts=True)
+        coded = pa.array(links).dictionary_encode()
+        pairs, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        uses = np.bincount(places, minlength=len(pairs))
         by_use = np.argsort(-uses, kind="stable")
         rank = np.empty(len(pairs), dtype=np.int64)
         rank[by_use] = np.arange(len(pairs))
@@ -273,8 +319,7 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> Data
         for batch in batches:
             doc_ids, texts = (c.to_pylist() for c in batch.columns)
             for start, end in _chunks(texts):
-                tokens = both.encode([t or "" for t in texts[start:end]])
-                block.add(doc_ids[start:end], Alignment(tokens, both.sizes_a, both.sizes_b), n_pieces)
+                block.add(doc_ids[start:end], Alignment(texts[start:end], both), n_pieces)
                 if block.n_links >= BLOCK_LINKS:
                     yield pa.RecordBatch.from_pylist([block.close(next(numbers))], schema=layout)
                     block = _Block()
