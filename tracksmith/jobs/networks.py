@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracksmith.functions.dense import load_weights
 from tracksmith.jobs import common
+from tracksmith.operators import layers as nn
 from tracksmith.operators import networks as nets
 from tracksmith.operators import neighbours
 from tracksmith.operators.edges import kept
@@ -21,6 +26,9 @@ FILTER_CUT = 0.1
 # Radius and limit of the stand-in radius graph over hit positions / 1000.
 HIT_RADIUS = 0.02
 HIT_K = 1000
+#: Layers (kind, values in, values out) of a filter network of full size.
+FILTER_STACK = [layer for a, b in ((37, 256), (256, 512), (512, 1024))
+                for layer in ((nn.CONVOLUTION, a, b), (nn.NORMALISATION, b, b), (nn.RECTIFIER, b, b))]
 
 
 def weights(spark: SparkSession, data_dir: str, model: str):
@@ -112,3 +120,30 @@ def interaction_gnn_v1_edge_scores(spark: SparkSession, data_dir: str) -> DataFr
     nodes = common.nodes(spark, data_dir)
     return nets.interaction_gnn_scores(nodes, candidates(spark, data_dir, nodes),
                                        weights(spark, data_dir, "interaction_gnn"), with_edge_features=False)
+
+
+def stand_in_weights(stack: Sequence[tuple[str, int, int]]) -> dict[str, np.ndarray]:
+    """Fixed weights for a stack of layers: sin(i * j) and cos(i * j) over the root of the inputs, i and j from 1."""
+    out = {}
+    for place, (kind, inputs, outputs) in enumerate(stack):
+        angles = np.outer(np.arange(1, inputs + 1), np.arange(1, outputs + 1))
+        for tensor, wave in zip(nn.TENSORS.get(kind, ()), (np.sin, np.cos)):
+            out[f"{place}.{tensor}"] = wave(angles) / math.sqrt(inputs)
+    return out
+
+
+def layer_list_edge_scores(spark: SparkSession, data_dir: str, stack: Sequence[tuple[str, int, int]] = FILTER_STACK) -> DataFrame:
+    """Module-map candidate edges scored by a filter network whose layers are given as data.
+
+    Inputs and weights follow fixed rules, so the job shows what a network of
+    this size costs and gives the same scores everywhere.  Input k of a node is
+    cos(k * v), with r / 1000, phi / pi and z / 1000 as v in turn.
+    """
+    layers = nn.layers_of(stack, stand_in_weights(stack))
+    n_inputs = stack[0][1] if stack else 3
+    width = nn.check_layers(layers, n_inputs)
+    nodes = cut_lineage(common.nodes(spark, data_dir))
+    values = [F.col("r") / 1000, F.col("phi") / math.pi, F.col("z") / 1000]
+    inputs = nodes.select("event_id", "hit_id", *[F.cos(values[(k - 1) % 3] * k).alias(f"h{k}") for k in range(1, n_inputs + 1)])
+    head = np.sin(np.arange(1, 2 * width + 1)) / math.sqrt(2 * width)
+    return nn.score_edges(inputs, [f"h{k}" for k in range(1, n_inputs + 1)], nets.distinct_edges(candidates(spark, data_dir, nodes)), layers, head)
