@@ -112,6 +112,8 @@ def test_event_graphs_hold_the_chosen_features(spark, tiny):
     assert some.exceptAll(whole.select(some.columns)).isEmpty()
     with pytest.raises(ValueError, match="colour"):
         graph.build_event_graphs(spark, tiny, ["colour"])
+    with pytest.raises(ValueError, match="track features: colour"):
+        graph.build_event_graphs(spark, tiny, track_features=["pt", "colour"])
 
 
 def test_refresh_replaces_due_graphs_whole_and_keeps_the_rest(spark, scratch_dir):

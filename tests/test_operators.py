@@ -431,3 +431,19 @@ def test_cut_scan_builds_the_stand_in_tracks_at_their_cut(spark, tiny):
     assert rows[0.5].n_tracks == graph.reconstruct_tracks_stand_in(spark, tiny).count()
     hits = [rows[c].n_track_hits for c in sorted(rows)]
     assert len(rows) == 4 and hits == sorted(hits, reverse=True)
+
+
+def test_construction_efficiency_has_a_total_without_true_edges(spark):
+    from tracksmith.operators.metrics import construction_efficiency
+    truth = spark.createDataFrame([], "event_id long, src long, dst long, particle_id long")
+    targets = spark.createDataFrame([], "event_id long, particle_id long, pt double, eta_particle double")
+    candidates = spark.createDataFrame([(1, 2, 3)], "event_id long, src long, dst long")
+    assert [tuple(r) for r in construction_efficiency(truth, targets, candidates).collect()] == [(None, None, 0, 0, None)]
+
+
+def test_clusters_come_from_the_particle_row_of_a_hit_with_a_noise_copy(spark):
+    from tracksmith.operators.nodes import cluster_features
+    names = [f"cluster_{c}_{i}" for i in (1, 2) for c in ("index", "x", "y", "z")]
+    rows = [(1, 5, p, 1.0, 2.0, 3.0, *[v] * 8) for p, v in ((0, 1.0), (44, 9.0))]
+    hits = spark.createDataFrame(rows, ["event_id", "hit_id", "particle_id", "x", "y", "z", *names])
+    assert [(r.cluster_x_1, r.cluster_z_2) for r in cluster_features(hits).collect()] == [(9.0, 9.0)]

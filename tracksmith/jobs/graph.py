@@ -114,18 +114,30 @@ def merge_module_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.MODULE_MAP_SCHEMA).parquet(f"{out}/module_map")
 
 
+#: What an event graph can tell about the particle of each true edge.
+TRACK_FEATURES = ["pt", "radius", "primary", "nhits", "pdgId", "eta_particle", "redundant_split_edges"]
+
+
+def chosen(features: list[str] | None, known: list[str], kind: str) -> list[str]:
+    """``features``, or all ``known`` ones for None; raises ValueError for others."""
+    features = list(known if features is None else features)
+    unknown = sorted(set(features) - set(known))
+    if unknown:
+        raise ValueError(f"unknown {kind} features: {', '.join(unknown)}")
+    return features
+
+
 def build_event_graphs(spark: SparkSession, data_dir: str, hit_features: list[str] | None = None,
-                       particle_cut: dict | None = None) -> DataFrame:
-    """Stored event graphs with the chosen hit features; returns the stored nodes.
+                       particle_cut: dict | None = None, track_features: list[str] | None = None) -> DataFrame:
+    """Stored event graphs with the chosen hit and track features; returns the stored nodes.
 
-    Edges are stored beside the nodes with the features of their particle.
+    True edges are stored beside the nodes with the track features of their
+    particle.  Unknown features are refused before anything is written.
     ``particle_cut`` is a selection of particles; other particles' hits are
     then dropped before edges are built.
     """
-    features = list(hit_features or node_ops.GRAPH_FEATURES)
-    unknown = sorted(set(features) - set(node_ops.GRAPH_FEATURES))
-    if unknown:
-        raise ValueError(f"unknown hit features: {', '.join(unknown)}")
+    features = chosen(hit_features, node_ops.GRAPH_FEATURES, "hit")
+    about_tracks = chosen(track_features, TRACK_FEATURES, "track")
     hits, particles = common.valid_hits(spark, data_dir), common.particles(spark, data_dir)
     key = ["event_id", "particle_id"]
     if particle_cut is not None:
@@ -133,7 +145,8 @@ def build_event_graphs(spark: SparkSession, data_dir: str, hit_features: list[st
     nodes = node_ops.enrich_hits(hits, particles).join(node_ops.cluster_features(hits), ["event_id", "hit_id"], "left").select("event_id", "hit_id", *features)
     counts = node_ops.particle_hit_counts(node_ops.clean_noise_duplicates(hits))
     about = particles.select(*key, "pt", "radius", (F.col("barcode") < 200000).alias("primary"), "pdgId", "eta_particle")
-    edges = truth.true_edges(hits, particles).join(about, key, "left").join(counts, key, "left")
+    edges = truth.true_edges(hits, particles).join(about, key, "left").join(counts, key, "left").select(
+        "event_id", "src", "dst", "particle_id", *about_tracks)
     out = new_output_dir(spark, "build_event_graphs")
     storage.write_by_event(edges, f"{out}/edges", "src")
     return storage.write_and_reload(nodes, f"{out}/nodes", "hit_id")

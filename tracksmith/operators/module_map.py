@@ -199,7 +199,8 @@ def learn_module_map(hits: DataFrame, particles: DataFrame, attributions: DataFr
         "event_id", "particle_id",
         F.col("a_module_id").alias("module1"), F.col("b_module_id").alias("module2"),
         F.col("c_module_id").alias("module3"),
-        *[v.alias(k) for k, v in values.items()],
+        # Two hits on the beam line have no difference in eta; the greatest value would otherwise be that NaN.
+        *[F.nanvl(v, F.lit(None).cast("double")).alias(k) for k, v in values.items()],
     )
     aggs = [F.count_distinct("event_id", "particle_id").alias("occurrences")]
     for k in values:

@@ -169,7 +169,7 @@ def cluster_features(hits: DataFrame) -> DataFrame:
     """
     columns = [f"cluster_{c}_{i}" for i in CLUSTERS for c in ("index", "x", "y", "z")]
     order = [F.struct(F.col(c).isNull(), F.col(c).alias("value")).alias(c) for c in columns]
-    best = hits.groupBy(*NODE_KEYS).agg(F.min(F.struct("particle_id", "x", "y", "z", *order)).alias("_b"))
+    best = hits.groupBy(*NODE_KEYS).agg(F.min(F.struct((F.col("particle_id") == 0).alias("noise"), "particle_id", "x", "y", "z", *order)).alias("_b"))
     out = best.select(*NODE_KEYS, *(F.col(f"_b.{c}.value").alias(c) for c in CLUSTER_POSITIONS))
     for i in CLUSTERS:
         x, y, z = (F.when(~F.isnan(f"cluster_{c}_{i}"), F.col(f"cluster_{c}_{i}")) for c in ("x", "y", "z"))

@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tracksmith import schemas
-from tracksmith.sources.requests import earliest_deliveries, request_error, unpack_deliveries
+from tracksmith.plans.isolation import failing_events
+from tracksmith.sources.requests import answer_error, earliest_deliveries, request_error, unpack_deliveries
 
 UNPACKED_HIT_SCHEMA = T.StructType(
     [T.StructField("event_id", T.LongType()), T.StructField("row_index", T.LongType())]
@@ -45,12 +46,12 @@ def read_events(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return df.select(*schema.fieldNames())
 
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_batch(batch: DataFrame, error: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(deliveries that decode, errors, cached rows) of one micro-batch: one row per event in the first two.
 
-    The caller releases the cached rows when the batch is written.
+    ``error`` says why a delivery is set aside.  The caller releases the cached rows when the batch is written.
     """
-    d = earliest_deliveries(batch).withColumn("error", request_error())
+    d = earliest_deliveries(batch).withColumn("error", error)
     d = d.persist()
     return d.where(F.col("error").isNull()).drop("error"), d.where(F.col("error").isNotNull()).select(
         "event_id", "error"), d
@@ -58,7 +59,7 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def ingest_batch(batch: DataFrame, hits_path: str, errors_path: str) -> None:
     """Decode one micro-batch of deliveries into the hit table and the errors table."""
-    good, errors, cached = split_batch(batch)
+    good, errors, cached = split_batch(batch, request_error())
     hits, _ = unpack_deliveries(good)
     write_events(errors, errors_path)
     write_events(hits.select(*UNPACKED_HIT_SCHEMA.fieldNames()), hits_path)
@@ -84,15 +85,18 @@ def start_reconstruction(requests: DataFrame, out_dir: str,
     """Start answering a stream of deliveries with tracks.
 
     ``answer(hits, particles)`` turns decoded hit and particle rows of many
-    events into service responses (event_id, pos, hit_id, track_id); bad
-    events go to the errors table and never reach it, so one bad event fails
-    alone.  Responses and errors are written per event under ``out_dir``.
+    events into service responses (event_id, pos, hit_id, track_id).  Events
+    that cannot be decoded never reach it, and where it fails, the events are
+    answered in ever smaller parts, so a bad event fails alone; both kinds go to
+    the errors table.  Responses and errors are written per event under ``out_dir``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, errors, cached = split_batch(batch)
-        hits, particles = unpack_deliveries(good)
-        write_events(errors, f"{out_dir}/errors")
-        write_events(answer(hits.drop("row_index"), particles.drop("row_index")), f"{out_dir}/responses")
+        def respond(deliveries: DataFrame, _: str) -> None:
+            hits, particles = unpack_deliveries(deliveries)
+            write_events(answer(hits.drop("row_index"), particles.drop("row_index")), f"{out_dir}/responses")
+
+        good, errors, cached = split_batch(batch, answer_error())
+        write_events(errors.unionByName(failing_events(good, respond)), f"{out_dir}/errors")
         cached.unpersist()
 
     return _start(requests, handle, f"{out_dir}/checkpoint", trigger)
