@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tracksmith import schemas
 from tracksmith.jobs import common, evaluation, graph, service, streams, tracks
 from tracksmith.operators import skew
-from tracksmith.operators.components import component_roots, is_star_forest
+from tracksmith.operators import components
+from tracksmith.operators.components import component_roots, star_forest_and_hubs
 from tracksmith.operators.module_map import merge_module_maps
 from tracksmith.operators.nodes import cluster_features
 from tracksmith.sources import graphs
@@ -24,7 +25,7 @@ EDGES = "event_id long, src long, dst long"
 def test_a_leaf_with_two_centres_is_one_component(spark):
     rows = component_roots(spark.createDataFrame([(1, 1, 5), (1, 2, 5)], EDGES)).collect()
     assert {(r.hit_id, r.root) for r in rows} == {(1, 1), (2, 1), (5, 1)}
-    stars = lambda pairs: is_star_forest(spark.createDataFrame([(1, u, v) for u, v in pairs], "event_id long, u long, v long"))
+    stars = lambda pairs: star_forest_and_hubs(spark.createDataFrame([(1, u, v) for u, v in pairs], "event_id long, u long, v long"))[0]
     assert stars([(5, 1), (4, 1), (7, 2)])
     assert not stars([(5, 1), (5, 2)]) and not stars([(5, 3), (3, 1)])
 
@@ -41,6 +42,21 @@ def test_small_random_graphs_equal_union_find(spark, seed):
     assert {r.hit_id: r.root for r in rows} == {i: root[i] for a, b in edges if a != b for i in (a, b)}
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_graphs_with_hubs_equal_union_find(spark, monkeypatch, seed):
+    monkeypatch.setattr(components, "HUB_EDGES", 4)
+    rng = random.Random(seed)
+    hubs = rng.sample(range(60), 3)
+    edges = [(rng.choice(hubs), rng.randrange(60)) for _ in range(40)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(12)]
+    assert star_forest_and_hubs(spark.createDataFrame([(1, max(e), min(e)) for e in edges], "event_id long, u long, v long"))[1] is not None
+    root = list(range(60))
+    for _ in root:
+        for a, b in edges:
+            root[a] = root[b] = min(root[a], root[b])
+    rows = component_roots(spark.createDataFrame([(1, a, b) for a, b in edges], EDGES)).collect()
+    assert {r.hit_id: r.root for r in rows} == {i: root[i] for a, b in edges if a != b for i in (a, b)}
+
+
 def test_streams_read_tables_of_part_files(spark, tiny, scratch_dir):
     for name in ("requests", "request_log"):
         spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")

@@ -3,8 +3,10 @@
 Components are found with the alternating large-star / small-star rounds of
 Kiveris et al. (2014), "Connected Components in MapReduce and Beyond".  Every
 round is a few aggregations and joins keyed by (event_id, hit_id), so no
-event, however large, has to fit in one task; the number of rounds grows with
-the logarithm of the component size.  Each round's edge list is written to the
+event, however large, has to fit in one task, and neither has the neighbourhood
+of a hub: its smallest neighbour is found by partial minima and broadcast to its
+edges where they are.  The number of rounds grows with the logarithm of the
+component size.  Each round's edge list is written to the
 shared checkpoint folder so a lost executor never replays earlier rounds.
 """
 
@@ -16,6 +18,10 @@ from pyspark.sql import functions as F
 from tracksmith.session import cut_lineage
 
 E = "event_id"
+#: A node with more edges than this, and more than this share of all edges, is a hub.
+#: Fewer than 2 / HUB_SHARE nodes can be, so a list of all hubs is small at any size.
+HUB_EDGES = 100_000
+HUB_SHARE = 1e-4
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -23,27 +29,36 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(E, "u", "v").unionByName(rev)
 
 
-def large_star(edges: DataFrame) -> DataFrame:
+def _with_smallest(edges: DataFrame, smallest: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """``edges`` with the smallest neighbour ``_m`` of their u; edges of hubs are not shuffled for it."""
+    if hubs is None:
+        return edges.join(smallest, [E, "u"])
+    of_hubs = smallest.join(F.broadcast(hubs), [E, "u"], "left_semi")
+    others = edges.join(F.broadcast(hubs), [E, "u"], "left_anti")
+    return others.join(smallest, [E, "u"]).unionByName(edges.join(F.broadcast(of_hubs), [E, "u"]))
+
+
+def large_star(edges: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's neighbourhood."""
     both = _both_ways(edges)
     m = both.groupBy(E, "u").agg(F.min("v").alias("_m"))
-    out = (both.join(m, [E, "u"])
+    out = (_with_smallest(both, m, hubs)
            .where(F.col("v") > F.col("u"))
            .select(E, F.col("v").alias("u"), F.least("_m", "u").alias("v")))
     return out.distinct()
 
 
-def small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     o = edges.select(E, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
     m = o.groupBy(E, "u").agg(F.min("v").alias("_m"))
-    spokes = o.join(m, [E, "u"]).where(F.col("v") != F.col("_m")).select(E, F.col("v").alias("u"), F.col("_m").alias("v"))
+    spokes = _with_smallest(o, m, hubs).where(F.col("v") != F.col("_m")).select(E, F.col("v").alias("u"), F.col("_m").alias("v"))
     centre = m.select(E, "u", F.col("_m").alias("v"))
     return spokes.unionByName(centre).distinct()
 
 
-def is_star_forest(edges: DataFrame) -> bool:
-    """True when every leaf (u) has exactly one centre (v) that is no leaf itself.
+def star_forest_and_hubs(edges: DataFrame) -> tuple[bool, DataFrame | None]:
+    """(whether every leaf u has exactly one centre v that is no leaf itself, (event_id, u) of all hubs or None).
 
     Large-star and small-star rounds keep every edge pointing from a larger
     to a smaller node and never change connectivity.  Once each leaf has a
@@ -53,8 +68,15 @@ def is_star_forest(edges: DataFrame) -> bool:
     """
     roles = edges.select(E, F.col("u").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
         edges.select(E, F.col("v").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre")))
-    counts = roles.groupBy(E, "node").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
-    return counts.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty()
+    counts = roles.groupBy(E, "node").agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre"))
+    degree = F.col("leaf") + F.col("centre")
+    unfinished = (F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))
+    found = counts.agg(F.max(unfinished).alias("unfinished"), F.sum("leaf").alias("edges"), F.max(degree).alias("degree")).first()
+    limit = max(HUB_EDGES, HUB_SHARE * (found["edges"] or 0))
+    hubs = None
+    if found["unfinished"] and found["degree"] > limit:
+        hubs = cut_lineage(counts.where(degree > limit).select(E, F.col("node").alias("u")))
+    return not found["unfinished"], hubs
 
 
 def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -68,9 +90,15 @@ def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
            .where(F.col("u") != F.col("v")).distinct())
     cur = cut_lineage(cur)
     for _ in range(max_rounds):
-        if is_star_forest(cur):
+        done, hubs = star_forest_and_hubs(cur)
+        if done:
             break
-        cur = cut_lineage(small_star(large_star(cur)))
+        # A round makes hubs of its own: the smallest nodes that it links many others to.
+        linked = large_star(cur, hubs)
+        if hubs is not None:
+            linked = cut_lineage(linked)
+            hubs = star_forest_and_hubs(linked)[1]
+        cur = cut_lineage(small_star(linked, hubs))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     pairs = cur.select(E, F.col("u").alias("hit_id"), F.col("v").alias("root")).unionByName(
