@@ -212,3 +212,33 @@ def test_long_license_expressions_are_read_to_their_end():
 def test_license_expressions(expression, strictness):
     terms = licenses.evaluate(expression)
     assert (terms and terms.strictness) == (strictness if strictness is None else pytest.approx(strictness))
+
+
+@pytest.mark.parametrize("notice, labels", [
+    ("see LICENSE file", ""), ("NONE", ""), ("CC-BY-NC-ND-4.0", "cc-by,cc-by-nc-nd"), ("CC-BY-4.0", "cc-by"), ("GPL-3.0+ AND Zlib", "gpl,zlib"),
+    ("Apache-2.0 OR Custom-Terms", "apache"), ("python code", ""), ("0BSD", "bsd"),
+])
+def test_only_known_identifiers_give_labels(notice, labels):
+    found = licenses.LicenseScanner().scan(f"# SPDX-License-Identifier: {notice}")
+    assert (found[5], found[6]) == (labels, 1.0 if labels else 0.0)
+
+
+def test_a_repeated_phrase_of_an_item_is_no_copy_of_it(documents, spark):
+    item = "when two trains leave the same town at noon and one of them turns back which arrives first"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    phrase = " ".join(item.split()[:10])
+    rows = [(1, " and so ".join([phrase] * 9)), (2, f"{phrase} yes {item}")]
+    found = {r.doc_id: r.coverage for r in decontamination.contaminated_documents(documents(rows), bench).collect()}
+    assert found == {2: 1.0}
+
+
+# Made-up secrets for the test.
+@pytest.mark.parametrize("text, masked", [
+    ("Secret: never give up", None), ("The key: read more books", None), ("auth: required", None), ("token = None", None), ("key: 3 steps", None),
+    ("password: hunter2", "password: <secret>"), ("pwd=Summer2024! ok", "pwd=<secret> ok"),
+])
+def test_ordinary_words_are_no_secrets(documents, text, masked):
+    examples = [(i, f"token = {hashlib.sha1(str(i).encode()).hexdigest()}") for i in range(30)]
+    found = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents([(99, text), *examples])).collect()}
+    assert found[99].replace("<secret>!", "<secret>") == (masked or text)
+    assert found[3] == "token = <secret>"

@@ -82,3 +82,9 @@ def test_relative_aliases_in_tags_of_any_length(spark, target, url):
 def test_blocked_canonical_path_blocks_the_page(spark):
     pages = spark.createDataFrame([(1, "http://a.net/p", '<link rel="canonical" href="/es/page">')], PAGES)
     assert [r.verdict for r in url_rules.judge_urls(pages, url_rules.page_aliases(pages)).collect()] == ["block"]
+
+
+def test_incomplete_urls_have_no_aliases(spark):
+    pages = spark.createDataFrame([(1, "one", None), (2, "two", None), (3, "http://a.net/es/1", None)], PAGES)
+    links = spark.createDataFrame([("one", "http://a.net/es/1")], "src string, dst string")
+    assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, links).collect()} == {1: "allow", 2: "allow", 3: "block"}

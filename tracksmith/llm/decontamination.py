@@ -194,11 +194,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .agg((F.min("x.doc_slots") == F.max("x.doc_slots")).cast("int").alias("same"),
                    F.min((F.col("x.doc_slots") == F.col("x.slots")).cast("int")).alias("unchanged"))
               .groupBy(*place).agg(F.avg("same").alias("consistency"), (F.min("unchanged") == 1).alias("verbatim")))
-    places = (both.groupBy(*place).agg(F.count_distinct("place").alias("n"), F.first("of").alias("of")).join(values, place, "left")
+    places = (both.groupBy(*place).agg(F.collect_set("place").alias("found"), F.first("of").alias("of")).join(values, place, "left")
               .fillna({"consistency": 1.0, "verbatim": True}).where(F.col("consistency") >= MIN_CONSISTENCY))
     # Plain words tell nothing about changed values, so the template's answer goes first.
-    return (places.groupBy("doc_id", "item_id", "plain")
-            .agg(F.least(F.sum("n") / F.first("of"), F.lit(1.0)).alias("coverage"), F.min("consistency").alias("consistency"),
+    # A window counts once, wherever and however often the document repeats it.
+    return (places.withColumn("found", F.explode("found")).groupBy("doc_id", "item_id", "plain")
+            .agg((F.count_distinct("found") / F.first("of")).alias("coverage"), F.min("consistency").alias("consistency"),
                  F.min("verbatim").alias("verbatim"))
             .where(F.col("coverage") >= MIN_COVERAGE)
             .groupBy("doc_id", "item_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -41,10 +42,24 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
 }
 TAGS = ("spdx-license-identifier:",)
-#: Start of an SPDX identifier, its label and how strict the licence is (0 lenient to 1 strict).
-FAMILIES = (("agpl-", "agpl", 1.0), ("lgpl-", "lgpl", 0.6), ("gpl-", "gpl", 0.9), ("apache-", "apache", 0.2), ("mit", "mit", 0.1),
-            ("bsd-", "bsd", 0.1), ("isc", "isc", 0.1), ("mpl-", "mpl", 0.5), ("epl-", "epl", 0.5), ("bsl-", "bsl", 0.1),
-            ("cc-by-", "cc-by", 0.3), ("cc0-", "cc0", 0.0), ("unlicense", "unlicense", 0.0))
+#: SPDX identifiers as patterns, how strict their licence is (0 lenient to 1 strict), and its label:
+#: without one, the label is the identifier less its version.
+IDENTIFIERS = (
+    (r"agpl-V(-only|-or-later|\+)?", 1.0, "agpl"),
+    (r"gpl-V(-only|-or-later|\+)?", 0.9, "gpl"),
+    (r"lgpl-V(-only|-or-later|\+)?", 0.6, "lgpl"),
+    (r"(mpl|epl|cddl|eupl|cpl|osl|ofl)-V(-no-copyleft-exception)?|ms-pl|ms-rl", 0.5, None),
+    (r"(apache|afl|upl|ecl|psf|python|artistic|blueoak|mulanpsl)-V|postgresql|ncsa|zlib|x11|curl|wtfpl", 0.2, None),
+    (r"mit(-0|-cmu|-modern-variant)?", 0.1, "mit"),
+    (r"0bsd|bsd-V-clause[a-z-]*", 0.1, "bsd"),
+    (r"isc", 0.1, "isc"),
+    (r"bsl-V", 0.1, "bsl"),
+    (r"cc-by(-nc)?-nd-V|cc-by-nc(-sa)?-V", 1.0, None),
+    (r"cc-by-sa-V", 0.6, None),
+    (r"cc-by-V", 0.3, None),
+    (r"(cc0|pddl)-V|unlicense", 0.0, None),
+)
+_VERSION = r"\d[\d.]*"
 UNKNOWN_STRICTNESS = 1.0
 EXCEPTION_RELIEF = 0.3
 BINDING = {"or": 1, "and": 2, "with": 3}
@@ -65,11 +80,13 @@ class Terms:
     strictness: float
 
 
+@lru_cache(maxsize=10_000)
 def _identifier(name: str) -> Terms:
-    for start, label, strictness in FAMILIES:
-        if name.startswith(start):
-            return Terms(frozenset([label]), strictness)
-    return Terms(frozenset([name]), UNKNOWN_STRICTNESS)
+    """What an identifier stands for; a name that is none has no label and counts as strict."""
+    for pattern, strictness, label in IDENTIFIERS:
+        if re.fullmatch(pattern.replace("V", _VERSION), name):
+            return Terms(frozenset([label or re.sub(f"-{_VERSION}.*", "", name)]), strictness)
+    return Terms(frozenset(), UNKNOWN_STRICTNESS)
 
 
 def to_postfix(expression: str, start: int = 0) -> list[str] | None:
@@ -166,7 +183,7 @@ class LicenseScanner:
         lowered = data.decode("latin-1").lower()
         for end, _ in self._tags.iter(lowered):
             terms = evaluate(lowered, end + 1)
-            if terms:
+            if terms and terms.labels:
                 labels |= terms.labels
                 score = TAG_EVIDENCE
                 strictness = max(strictness or 0.0, terms.strictness)

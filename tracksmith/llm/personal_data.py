@@ -32,10 +32,13 @@ PATTERNS = {
 }
 #: Words that announce a secret.
 GAZETTEER = ("token", "secret", "password", "passwd", "pwd", "key", "apikey", "credential", "credentials", "auth", "bearer")
-#: Possible secrets: long runs with letters and digits, and any word that the gazetteer and = or : introduce.
+#: What no ordinary word has: six characters with a letter and a digit among them, six digits, or a sign within.
+_UNLIKE_WORDS = (r"""(?=[^\s"']{6})(?:(?=[^\s"'0-9]*+[0-9])(?=[^\s"'A-Za-z]*+[A-Za-z])|(?=(?:[^\s"'0-9]*+[0-9]){6})"""
+                 r"""|(?=[A-Za-z0-9]++[@#$%^&*!]++[A-Za-z0-9]))""")
+#: Possible secrets: long runs with letters and digits, and what the gazetteer and = or : introduce unless it may be a word.
 CANDIDATE = (
     r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+"
-    r"""|(?<=[=:\x20\t"'])(?<=(?<![A-Za-z])(?i:""" + "|".join(GAZETTEER) + r""")["']?[\x20\t]{0,3}[=:]{1,2}[\x20\t]{0,3}["']?)"""
+    r"""|(?<=[=:\x20\t"'])(?<=(?<![A-Za-z])(?i:""" + "|".join(GAZETTEER) + r""")["']?[\x20\t]{0,3}[=:]{1,2}[\x20\t]{0,3}["']?)""" + _UNLIKE_WORDS +
     r"""[^\s"'=:][^\s"']*(?<![,;.)\]}>])""")
 SECRET = "secret"
 KINDS = (*PATTERNS, SECRET)

@@ -101,22 +101,26 @@ def judge_urls(pages: DataFrame, aliases: DataFrame, rules: Sequence[Rule] = RUL
     """(page_id, host, path, rule, verdict) for every row of ``pages``.
 
     ``aliases`` holds pairs (src, dst) of URLs that lead to the same page.
-    URLs that neither a rule nor an alias decides on are allowed.  A null URL
-    has an empty host and path and no aliases.  Repeated rows and null ids are
+    URLs that neither a rule nor an alias decides on are allowed.  A null URL,
+    and one without ://, has an empty host and path and no aliases.  Repeated rows and null ids are
     judged like all others; other columns are ignored.
     """
     def judged(df: DataFrame) -> DataFrame:
         parts = df.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
         return parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("key", url_key(F.col("url")))
 
-    links = stored(aliases.select("src", "dst").distinct(), "url_aliases")
+    complete = [F.contains(F.col(c), F.lit("://")) for c in ("src", "dst", "url")]
+    links = stored(aliases.where(complete[0] & complete[1]).select("src", "dst").distinct(), "url_aliases")
     edges = links.select(F.lit(0).cast("long").alias("event_id"), url_key(F.col("src")).alias("src"), url_key(F.col("dst")).alias("dst"))
     roots = component_roots(edges).select(F.col("hit_id").alias("key"), "root")
     # Decisions of every aliased URL, whether or not it has a row of its own.
     ends = judged(links.select(F.explode(F.array("src", "dst")).alias("url")).distinct())
     allowed = (ends.join(roots, "key").groupBy("root").agg(F.max("match.allowed").alias("alias_allowed")))
-    by_key = roots.join(allowed, "root").select("key", "alias_allowed")
-    out = judged(pages.select("page_id", "url")).join(by_key, "key", "left")
+    by_key = roots.join(allowed, "root").select("key", F.lit(True).alias("complete"), "alias_allowed")
+    # Incomplete URLs have no aliases; a key from the page's id keeps them apart.
+    page = judged(pages.select("page_id", "url")).withColumn("complete", F.coalesce(complete[2], F.lit(False)))
+    page = page.withColumn("key", F.when(F.col("complete"), F.col("key")).otherwise(F.xxhash64("page_id")))
+    out = page.join(by_key, ["key", "complete"], "left")
     verdict = F.when(F.coalesce("match.allowed", F.when(F.col("url").isNotNull(), F.col("alias_allowed")), F.lit(True)), ALLOW).otherwise(BLOCK)
     return out.select("page_id", "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"))
 
