@@ -9,7 +9,10 @@ most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracksmith.llm import decontamination, near_duplicates, personal_data, quality_ranking, sentence_pieces
 from tracksmith.llm.key_filter import without_keys
@@ -21,15 +24,29 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return quality_ranking.good_documents(docs, read_table(spark, data_dir, "labels"))
 
 
+def without_found(docs: DataFrame, name: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` ``find`` returns.
+
+    ``find`` gets a number of each row as its ``doc_id``, stored with the table,
+    so rows with null or repeated ids are told apart.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{name}_rows")
+    found = find(rows.withColumn("doc_id", F.col("_row")).drop("_row"))
+    return without_keys(rows, stored(found.select(F.col("doc_id").alias("_row")), name), "_row").drop("_row")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return without_keys(docs, stored(near_duplicates.near_duplicates(docs).where("not kept"), "dropped_copies"), "doc_id")
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Copies count as such whatever their ids; documents without words stay.
+    """
+    return without_found(docs, "dropped_copies", lambda rows: near_duplicates.near_duplicates(rows).where("not kept"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, also with other figures or names."""
-    found = decontamination.contaminated_documents(docs, read_table(spark, data_dir, "benchmark"))
-    return without_keys(docs, stored(found, "contaminated_documents"), "doc_id")
+    """Drop documents that contain a benchmark item, also with other figures or names, whatever their ids."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return without_found(docs, "contaminated_documents", lambda rows: decontamination.contaminated_documents(rows, benchmark))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
