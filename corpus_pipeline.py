@@ -30,7 +30,8 @@ def without_found(docs: DataFrame, name: str, find: Callable[[DataFrame], DataFr
     ``find`` gets a number of each row as its ``doc_id``, stored with the table,
     so rows with null or repeated ids are told apart.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{name}_rows")
+    # Hashed, since the filter of keys needs them spread; different numbers have different hashes.
+    rows = stored(docs.withColumn("_row", F.xxhash64(F.monotonically_increasing_id())), f"{name}_rows")
     found = find(rows.withColumn("doc_id", F.col("_row")).drop("_row"))
     return without_keys(rows, stored(found.select(F.col("doc_id").alias("_row")), name), "_row").drop("_row")
 
