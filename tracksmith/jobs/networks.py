@@ -58,8 +58,7 @@ def sage_conv_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length embedding of every hit."""
-    e = nets.embed_hits(common.nodes(spark, data_dir), weights(spark, data_dir, "embedding"))
-    return e.select("event_id", "hit_id", "embedding")
+    return nets.embed_hits(common.nodes(spark, data_dir), weights(spark, data_dir, "embedding"))
 
 
 def radius_neighbour_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +74,11 @@ def approx_radius_neighbour_edges(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def embedding_points(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
-    e = cut_lineage(nets.embed_hits(nodes, weights(spark, data_dir, "embedding")))
-    width = len([c for c in e.columns if c.startswith("e") and c[1:].isdigit()])
+    w = weights(spark, data_dir, "embedding")
+    e = cut_lineage(nets.embed_hits(nodes, w))
+    width = w["layer1.weight"].shape[1]
     pts = e.where(F.col("embedding").isNotNull()).join(nodes.select("event_id", "hit_id", "r2"), ["event_id", "hit_id"])
-    return pts.select("event_id", "hit_id", "r2", *[F.col(f"e{i}").alias(f"v{i}") for i in range(width)]), width
+    return pts.select("event_id", "hit_id", "r2", *[F.col("embedding")[i].alias(f"v{i}") for i in range(width)]), width
 
 
 def embedding_graph(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
