@@ -38,6 +38,17 @@ def test_marked_elements_end_where_html_ends_them(body, text):
         assert html_text._article(texts, tokens, places, html_text.slots_inside(stream)) == text
 
 
+@pytest.mark.parametrize("part, inside", [
+    ('div class="social-history"', True), ('p class="related-work"', True), ('section id="legal"', True), ('p class="notice-period"', True),
+    ('h2 class="section-header"', True), ('div class="text cookie-recipe"', True), ('div class="notice"', False), ('div id="cookie-notice"', False),
+    ('div class="box related-posts"', False), ('div class="social_links"', False), ('ul class="comment-list-2"', False),
+    ('section id="comments"', False), ('div class="my-ad"', False), ("div role=navigation", False)])
+def test_names_of_topics_lose_no_text(part, inside):
+    tokens, texts = html_text.page_stream(f"<article><p>one</p><{part}>two</{part.split()[0]}></article>")
+    stream, places = html_text.fold(tokens)
+    assert html_text._article(texts, tokens, places, html_text.slots_inside(stream)) == ("one two" if inside else "one")
+
+
 def test_misleading_article_marks_lose_no_text(spark):
     bodies = ['<h1 class="post-title">Title</h1><div class="text">all</div>', '<div class="post-title">Title</div><div>the whole article</div>',
               '<div class="post-title">Long title</div><div>short</div>',

@@ -52,11 +52,14 @@ SIBLING_SCOPES = SCOPES | frozenset("article aside blockquote dl figure footer f
 HEAD_PARTS = frozenset("head title base link meta noscript template".split())
 #: Elements whose text is never part of an article.
 OUTSIDE = frozenset("head nav footer aside form noscript template iframe button select svg canvas dialog menu object".split())
-#: Words in a class or id that mark menus, adverts, notices, reader comments and the like.
-OUTSIDE_NAMES = frozenset("ad ads advert advertisement adverts banner sponsor sponsored promo promotion sidebar menu nav navbar navigation "
-                          "breadcrumb breadcrumbs cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing "
-                          "social related recommended comment comments respond reply replies footer header masthead login signup search "
-                          "widget legal copyright disclaimer pagination pager toolbar".split())
+#: Words that mark menus, adverts, reader comments and the like in any class or id that has them.
+OUTSIDE_NAMES = frozenset("ad ads advert advertisement advertising adverts breadcrumb breadcrumbs comments footer masthead nav navbar navigation "
+                          "newsletter pager pagination popup promo replies respond sidebar signup sponsor sponsored toolbar".split())
+#: Words that can also name what an article is about; they count where only layout words stand beside them.
+TOPIC_NAMES = frozenset("alert banner comment consent cookie cookies copyright disclaimer header legal login menu modal notice notices promotion "
+                        "recommended related reply search share sharing social subscribe widget".split())
+LAYOUT_NAMES = frozenset("area articles author bar block body bottom box button buttons container content form global icons inner item items left "
+                         "link links list main meta module outer overlay panel posts right row site slot stories text top wrap wrapper".split())
 #: Elements and names that mark the article.
 ARTICLE, ARTICLE_NAMES = frozenset(["article", "main"]), frozenset(["article", "content", "main", "post", "entry", "story"])
 #: Elements that a name can mark as the article; on others it tells of a title or another part.
@@ -65,16 +68,25 @@ CONTAINERS = frozenset("body center div section table tbody td tr".split())
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
+
+def _names_outside(attribute: str, words: list[str]) -> bool:
+    """Whether a name, given as its words, marks a part outside the article."""
+    if not OUTSIDE_NAMES.isdisjoint(words):
+        return True
+    # An id such as ``legal`` is the anchor of a section on that topic.
+    return (not TOPIC_NAMES.isdisjoint(words) and all(w in TOPIC_NAMES or w in LAYOUT_NAMES or w.isdigit() for w in words)
+            and (attribute != "id" or len(words) > 1))
 
 
 @lru_cache(maxsize=50_000)
 def _token(tag: str, attributes: str) -> tuple[str, str]:
     """(tag, mark): the mark is ``-`` outside articles, ``+`` for an article and empty otherwise."""
-    names = {w for m in _NAMED.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())}
-    if tag in OUTSIDE or (names & OUTSIDE_NAMES and tag not in ("body", "html", "article", "main")):
+    names = [(m[0].lower(), re.findall(r"[^_-]+", name)) for m in _NAMED.findall(attributes) for name in "".join(m[1:]).lower().split()]
+    if tag in OUTSIDE or tag not in ("body", "html", "article", "main") and any(_names_outside(*n) for n in names):
         return tag, "-"
-    return tag, "+" if tag in ARTICLE or tag in CONTAINERS and names & ARTICLE_NAMES else ""
+    return tag, "+" if tag in ARTICLE or tag in CONTAINERS and any(not ARTICLE_NAMES.isdisjoint(words) for _, words in names) else ""
 
 
 class _Stream:
