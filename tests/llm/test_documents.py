@@ -112,6 +112,25 @@ def test_quality_rule_counts_and_bound(documents, spark):
     assert quality_rules.strictest_cutoff({0: 10}, 0.01, 0.01) is None
 
 
+def test_learnt_cutoff_rejects_a_text(documents, spark):
+    # Made-up texts of 60 different words, all without symbols but for the last three.
+    words = [f"word{i}" for i in range(60)]
+    texts = [(i, " ".join(words)) for i in range(4000)] + [(5000 + n, " ".join(w + "#" * (k < n) for k, w in enumerate(words))) for n in (0, 30, 60)]
+    labels = spark.createDataFrame([(i, 1) for i in range(4000)], "doc_id long, quality int")
+    for given, kept in ((labels, [True, False, False]), (labels.where("false"), [True] * 3)):
+        found = quality_rules.apply_quality_rules(documents(texts), given).where("doc_id >= 5000").orderBy("doc_id").collect()
+        assert [(r.base_failed, r.kept) for r in found] == [(False, k) for k in kept]
+
+
+def test_empty_tables_give_no_rows(documents, spark, tokenizers):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    none, pieces = documents([]), os.path.join(tokenizers, "piece_bpe_32k.model")
+    for found in (personal_data.find_personal_data(none), personal_data.mask_personal_data(none), quality_rules.apply_quality_rules(none, labels),
+                  quality_ranking.quality_scores(none, labels), token_counts.count_tokens(none, os.path.join(tokenizers, "byte_bpe_50k.json")),
+                  sentence_pieces.encode_and_check(none, pieces), licenses.scan_licenses(none)):
+        assert found.count() == 0 and "doc_id" in found.columns
+
+
 def test_quality_ranking_on_held_out_documents(documents, spark):
     rng = random.Random(3)
     good = [(i, " ".join(lorem(rng, 60)) + ".") for i in range(150)]
@@ -179,6 +198,26 @@ def test_pieces_equal_the_library_and_decode(documents, tokenizers):
     assert all(r.restored for r in sentence_pieces.encode_and_check(documents(ODD), path).collect())
 
 
+def test_writing_without_blanks_fills_no_memory(tokenizers):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    rng = random.Random(8)
+    # Made-up sentences of common Chinese characters.
+    texts = ["".join(rng.choices("的一是不了人我在有他这中大来上个国到说们", k=rng.randint(100, 300))) for _ in range(50)] + ["的一是"]
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    codec = sentence_pieces.PieceCodec(model)
+    assert [codec.encode(t) for t in texts] == SentencePieceProcessor(model_proto=model).encode(texts)
+    assert len(codec._words) == 1
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    library = Tokenizer.from_str(definition)
+    counter = token_counts.TokenCounter(definition, token_counts.whole_tokens(library))
+    assert [counter.count(t) for t in texts] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert len(counter._runs) == 1
+
+
 def test_best_scores_for_unigram_models(tokenizers):
     with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as f:
         codec = sentence_pieces.PieceCodec(f.read())

@@ -33,22 +33,30 @@ from tracksmith.session import ship_package
 BLANK = "▁"
 #: Words and pairs of pieces that each Python worker remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Characters of all remembered words, and of the longest one; writing without blanks has whole sentences as words.
+REMEMBERED_CHARS = 5_000_000
+REMEMBERED_LENGTH = 64
 #: An unknown character costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
 class Remembered(dict):
-    """Results of ``compute`` by key, each computed once; starts afresh when full."""
+    """Results of ``compute`` by key, computed once unless the key is long; starts afresh when full."""
 
     def __init__(self, compute: Callable):
         super().__init__()
         self._compute = compute
+        self._chars = 0
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED or self._chars >= REMEMBERED_CHARS:
+                self.clear()
+                self._chars = 0
+            self[key] = value
+            self._chars += len(key)
         return value
 
 

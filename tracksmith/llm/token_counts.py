@@ -22,6 +22,8 @@ from tracksmith.session import ship_package
 
 #: Distinct runs remembered by each Python worker before it starts afresh.
 REMEMBERED_RUNS = 300_000
+#: Longer runs hardly come again and are not remembered; writing without blanks has whole sentences as runs.
+REMEMBERED_LENGTH = 64
 _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No word of the byte-level split goes on after blanks, so these runs can be counted apart.
 _RUN = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
@@ -46,10 +48,12 @@ class TokenCounter:
         return self._whole.get(word) or len(self._tokenizer.model.tokenize(word))
 
     def _count_run(self, run: str) -> int:
-        """Tokens of blanks and the letters after them; runs seen before are looked up."""
-        if len(self._runs) >= REMEMBERED_RUNS:
-            self._runs.clear()
-        n = self._runs[run] = sum(self._merge(word) for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(run))
+        """Tokens of blanks and the letters after them; short runs seen before are looked up."""
+        n = sum(self._merge(word) for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(run))
+        if len(run) <= REMEMBERED_LENGTH:
+            if len(self._runs) >= REMEMBERED_RUNS:
+                self._runs.clear()
+            self._runs[run] = n
         return n
 
     def count(self, text: str) -> int:
