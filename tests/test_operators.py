@@ -100,6 +100,15 @@ def test_radius_neighbours_equal_brute_force(spark):
         assert len(limited) == len(kept) and {(r.src, r.dst) for r in limited} == kept
 
 
+def test_pairs_within_a_radius_are_not_shuffled(spark):
+    """Points are sent to cells; the pairs found there, which are many more, stay where they are."""
+    df = spark.range(60).selectExpr("1L AS event_id", "id AS hit_id", "id / 1e3D AS r2", "id / 1e3D AS v0", "0D AS v1", "0D AS v2")
+    for k in (None, 3, 1000):
+        found = neighbours.radius_neighbour_edges(df, 3, 0.02, k)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "Exchange" not in plan[:plan.index("Join")]
+
+
 def test_pack_and_unpack_round_trip(spark, tiny):
     hits = common.valid_hits(spark, tiny).where(F.col("particle_id") < 2 ** 53)
     parts = common.particles(spark, tiny)
