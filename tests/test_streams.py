@@ -11,7 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_views
-from tracksmith.jobs import service_sql
+from tracksmith.jobs import service_sql, streams
 from tracksmith.sources.requests import quarantine_bad_requests, unpack_hits
 from tracksmith.sources.tables import read_table
 from tracksmith.streaming import latency
@@ -70,3 +70,13 @@ def test_latency_windows_count_late_and_repeated_rows_once(spark, data_root, scr
     got = latency.hourly_latency(latency.latest_states(spark, out))
     _, _, only_spark, only_sql = diff(got, duckdb_views(src), service_sql.STREAM_LATENCY_WINDOWS_SQL)
     assert not only_spark and not only_sql
+
+
+def test_many_small_files_are_one_micro_batch(spark, data_root, scratch_dir):
+    src = os.path.join(data_root, "sf0.01")
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    read_table(spark, src, "request_log").repartition(6).write.parquet(f"{inbox}/request_log.parquet")
+    request_stream.run_to_end(latency.start_request_states(streams.table_stream(spark, inbox, "request_log"), out))
+    assert [d for d in os.listdir(f"{out}/states") if d.startswith("batch_id=")] == ["batch_id=0"]
+    _, _, only_spark, only_sql = diff(latency.hourly_latency(latency.latest_states(spark, out)), duckdb_views(src), service_sql.STREAM_LATENCY_WINDOWS_SQL)
+    assert not only_spark and not only_sql

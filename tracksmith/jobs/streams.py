@@ -23,6 +23,8 @@ from tracksmith.streaming import latency
 from tracksmith.streaming import requests as request_stream
 from pyspark.sql import types as T
 
+#: Bytes of files that one micro-batch takes; a larger file is a micro-batch of its own.
+BATCH_BYTES = 2 ** 28
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("pos", T.IntegerType()),
     T.StructField("hit_id", T.IntegerType()), T.StructField("track_id", T.IntegerType()),
@@ -30,14 +32,17 @@ RESPONSE_SCHEMA = T.StructType([
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Files of table ``name`` arriving in ``data_dir``, read as a stream, one file per micro-batch.
+    """Files of table ``name`` arriving in ``data_dir``, read as a stream.
+
+    A micro-batch takes files up to a total size, so that their number, which
+    may be large, does not set how often a whole batch job runs.
 
     A table is a single file, a folder of part files, or several of either as
     new deliveries land (``<name>-<part>.parquet``); a path pattern finds them
     all and leaves out other tables in the folder.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{data_dir}/{name}*.parquet"))
 
 
