@@ -14,6 +14,7 @@ from tracksmith.functions.dense import load_weights
 from tracksmith.jobs import reconstruction, service, streams
 from tracksmith.operators import edges as edge_ops
 from tracksmith.operators import networks
+from tracksmith.sources import storage
 from tracksmith.sources.tables import read_table
 
 
@@ -140,3 +141,11 @@ def test_embedding_graph_edges_are_close_in_embedding_space(spark, tiny):
     for r in net_jobs.embedding_graph(spark, tiny, nodes).collect():
         d = np.linalg.norm(emb[(r.event_id, r.src)] - emb[(r.event_id, r.dst)])
         assert d <= net_jobs.EMBEDDING_RADIUS + 1e-12 and d == pytest.approx(r.distance, abs=1e-12)
+
+
+@pytest.mark.parametrize("key", [None, "hit_id"])
+def test_stored_tables_have_no_file_per_event(spark, scratch_dir, key):
+    rows = spark.range(400).selectExpr("id % 200 AS event_id", "id AS hit_id").repartition(4)
+    stored = storage.write_and_reload(rows, f"{scratch_dir}/rows", key)
+    assert len(stored.inputFiles()) <= 8
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))

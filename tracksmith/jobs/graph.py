@@ -230,10 +230,10 @@ def reconstruct_tracks_stand_in(spark: SparkSession, data_dir: str, cut: float =
     numbered from 1 per event in order of their smallest hit id.
     """
     out = new_output_dir(spark, "reconstruct_tracks_stand_in")
-    nodes = storage.write_and_reload(common.nodes(spark, data_dir), f"{out}/nodes", "hit_id")
+    nodes = storage.write_and_reload(common.nodes(spark, data_dir), f"{out}/nodes")
     scored = stand_in_scored_graph(nodes, common.module_map(spark, data_dir), cut)
-    scored = storage.write_and_reload(scored, f"{out}/edges", "src")
-    tracks = storage.write_and_reload(tracks_from_scores(nodes, scored, cut, first=1), f"{out}/tracks", "track_id")
+    scored = storage.write_and_reload(scored, f"{out}/edges")
+    tracks = storage.write_and_reload(tracks_from_scores(nodes, scored, cut, first=1), f"{out}/tracks")
     write_tracks_text(tracks.withColumn("track_id", F.col("track_id") - 1), f"{out}/track_text")
     count_tracks_per_event(tracks, nodes).write.mode("overwrite").parquet(f"{out}/track_counts")
     return tracks
