@@ -63,8 +63,8 @@ def staged_reconstruction(spark: SparkSession, data_dir: str, split: str = "test
 def walkthrough_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks from walking interaction-network scores outward through branching components."""
     out = new_output_dir(spark, "walkthrough_tracks")
-    nodes = storage.write_and_reload(common.nodes(spark, data_dir), f"{out}/nodes", "hit_id")
+    nodes = storage.write_and_reload(common.nodes(spark, data_dir), f"{out}/nodes")
     cand = module_map_triplets(nodes, common.module_map(spark, data_dir))
     scored = storage.write_and_reload(
-        interaction_gnn_scores(nodes, cand, weights(spark, data_dir, "interaction_gnn")), f"{out}/edges", "src")
+        interaction_gnn_scores(nodes, cand, weights(spark, data_dir, "interaction_gnn")), f"{out}/edges")
     return walk(scored, nodes)
