@@ -2,7 +2,7 @@
 
 Graph construction, edge classification and track building each read the
 previous stage's stored tables, so a stage can be re-run, inspected or
-resumed on its own; tables are partitioned by event.
+resumed on its own; tables hold all events.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ SCORED_SCHEMA = T.StructType(EDGE_SCHEMA.fields + [T.StructField("score", D)])
 
 def construct_graphs(nodes: DataFrame, module_map: DataFrame, stage_dir: str) -> None:
     """Stage 1: store the node table and the module-map candidate edges of every event."""
-    storage.write_by_event(nodes.select(*schemas.NODE_COLUMNS), f"{stage_dir}/nodes", "hit_id")
-    storage.write_by_event(module_map_triplets(nodes, module_map), f"{stage_dir}/edges", "src")
+    storage.write_by_event(nodes.select(*schemas.NODE_COLUMNS), f"{stage_dir}/nodes")
+    storage.write_by_event(module_map_triplets(nodes, module_map), f"{stage_dir}/edges")
 
 
 def read_graphs(spark: SparkSession, stage_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +41,7 @@ def read_graphs(spark: SparkSession, stage_dir: str) -> tuple[DataFrame, DataFra
 def classify_edges(spark: SparkSession, graph_dir: str, weights: dict[str, np.ndarray], stage_dir: str) -> None:
     """Stage 2: score the stored candidate edges with the interaction network and store the scores."""
     nodes, edges = read_graphs(spark, graph_dir)
-    storage.write_by_event(interaction_gnn_scores(nodes, edges, weights), f"{stage_dir}/edges", "src")
+    storage.write_by_event(interaction_gnn_scores(nodes, edges, weights), f"{stage_dir}/edges")
 
 
 def build_tracks(spark: SparkSession, graph_dir: str, scored_dir: str, cut: float, stage_dir: str) -> DataFrame:
