@@ -80,3 +80,26 @@ def test_many_small_files_are_one_micro_batch(spark, data_root, scratch_dir):
     assert [d for d in os.listdir(f"{out}/states") if d.startswith("batch_id=")] == ["batch_id=0"]
     _, _, only_spark, only_sql = diff(latency.hourly_latency(latency.latest_states(spark, out)), duckdb_views(src), service_sql.STREAM_LATENCY_WINDOWS_SQL)
     assert not only_spark and not only_sql
+
+
+def test_requests_in_many_files_are_answered_together(spark, scratch_dir):
+    """Every answer sends the module map to all tasks, so their number must not follow that of the files."""
+    inbox, out, answers = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out"), []
+    # Made-up events of one hit and no particle.
+    events = spark.range(6, numPartitions=1).selectExpr(
+        "id AS event_id", "timestamp '2026-03-02' AS sent_at", "timestamp '2026-03-02' AS arrived_at",
+        "named_struct('content', array_repeat(1D, 20), 'shape', array(1L, 20L)) AS features_hits",
+        "named_struct('content', array_repeat(1D, 0), 'shape', array(0L, 15L)) AS features_particles")
+    events.write.option("maxRecordsPerFile", 1).parquet(f"{inbox}/requests.parquet")
+
+    def answer(hits, particles):
+        answers.append(hits)
+        return hits.selectExpr("event_id", "0 AS pos", "int(hit_id) AS hit_id", "1 AS track_id")
+
+    for _ in range(2):
+        request_stream.run_to_end(
+            request_stream.start_reconstruction(streams.table_stream(spark, inbox, "requests"), out, answer))
+    assert len(spark.read.parquet(f"{inbox}/requests.parquet").inputFiles()) == 6
+    assert len(answers) == 1
+    responses = request_stream.read_events(spark, f"{out}/responses", streams.RESPONSE_SCHEMA)
+    assert sorted(map(tuple, responses.collect())) == [(e, 0, 1, 1) for e in range(6)]
