@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tracksmith.jobs import common, evaluation, tracks as track_jobs
 from tracksmith.operators import components, neighbours, networks, tracks as track_ops
 from tracksmith.operators.walkthrough import walk_component, walkthrough_tracks
+from tracksmith.session import cut_lineage
 from tracksmith.sources import requests as packed
 from tracksmith.sources import tracks as track_files
 from tracksmith.sources.tables import read_table
@@ -325,6 +326,21 @@ def test_salting_hot_modules_changes_no_edge(spark, data_root):
     assert plain.exceptAll(salted).isEmpty()
 
 
+def test_shuffled_hits_carry_no_windows(spark, data_root):
+    from tracksmith.operators.module_map import NODE_GEOMETRY, candidate_doublets
+    odd = os.path.join(data_root, "odd")
+    nodes = cut_lineage(common.nodes(spark, odd).select("event_id", *NODE_GEOMETRY))
+    mm = common.module_map(spark, odd)
+    edges = candidate_doublets(nodes, mm, small_map=True, narrow=True).select("event_id", "src", "dst")
+    last = next(line for line in edges._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
+    # The windows meet the pairs in a join of their own, after the one that shuffles the hits.
+    assert "z0_min" in last and "salt_left" not in last
+    # Crowded keys and windows too large to broadcast change no edge.
+    plain = candidate_doublets(nodes, mm).select("event_id", "src", "dst")
+    for other in (edges, candidate_doublets(nodes, mm, hot_rows=20, small_map=False, narrow=True).select("event_id", "src", "dst")):
+        assert plain.exceptAll(other).isEmpty() and other.exceptAll(plain).isEmpty()
+
+
 @pytest.mark.parametrize("buckets", [1, 3, 64])
 def test_exact_percentiles_equal_sorting(spark, buckets):
     from tracksmith.operators.logs import exact_percentiles

layer_list_edge_scores: shuffle hits without their map windows

Symptom: The query shuffled 830 MB for 0.10 GB of hits (1.04 million rows).
Evidence: 207 MB were hits that each carried the eight window bounds of a module pair, 76 MB were counts of hits per module made to find crowded ones, and the search for edges ran twice when small and large events occur together.
Fix: Small windows meet the hit pairs after the join, hits are counted per module only in events that can hold a crowded one, and edges that both event sizes need are stored once.
Effect: at 1 GB of input CPU 2389 -> 1759 s, shuffle 8.30 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11301 -> 7300 s, shuffle 56.08 -> 36.02 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 1376 -> 537 MB; with hot keys, at 1 GB of input CPU 2048 -> 1571 s, shuffle 8.45 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -36,8 +36,8 @@ def weights(spark: SparkSession, data_dir: str, model: str):
     return load_weights(tables.read_table(spark, data_dir, "model_params"), model)
 
 
-def candidates(spark: SparkSession, data_dir: str, nodes: DataFrame) -> DataFrame:
-    return module_map_doublets(nodes, common.module_map(spark, data_dir))
+def candidates(spark: SparkSession, data_dir: str, nodes: DataFrame, narrow: bool = False) -> DataFrame:
+    return module_map_doublets(nodes, common.module_map(spark, data_dir), narrow)
 
 
 def layer_norm_relu_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +151,4 @@ def layer_list_edge_scores(spark: SparkSession, data_dir: str, stack: Sequence[t
     values = [F.col("r") / 1000, F.col("phi") / math.pi, F.col("z") / 1000]
     inputs = nodes.select("event_id", "hit_id", *[F.cos(values[(k - 1) % 3] * k).alias(f"h{k}") for k in range(1, n_inputs + 1)])
     head = np.sin(np.arange(1, 2 * width + 1)) / math.sqrt(2 * width)
-    return nn.score_edges(inputs, [f"h{k}" for k in range(1, n_inputs + 1)], candidates(spark, data_dir, nodes), layers, head)
+    return nn.score_edges(inputs, [f"h{k}" for k in range(1, n_inputs + 1)], candidates(spark, data_dir, nodes, narrow=True), layers, head)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracksmith import schemas
 from tracksmith.functions import geometry as geo
 from tracksmith.operators.broadcast import broadcast_if, broadcast_if_bounded, fits_broadcast
-from tracksmith.operators.skew import DEFAULT_HOT_ROWS, crowded_keys, salt_side
+from tracksmith.operators.skew import DEFAULT_HOT_ROWS, crowded_keys, hot_keys, salt_side
 from tracksmith.operators.truth import map_learning_particles, particle_module_groups, target_particles
 from tracksmith.session import cut_lineage
 
@@ -76,7 +76,7 @@ def _within(value: Column, lo: Column, hi: Column) -> Column:
 
 
 def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-                       small_map: bool | None = None) -> DataFrame:
+                       small_map: bool | None = None, narrow: bool = False) -> DataFrame:
     """All directed hit pairs on map-linked modules that pass the widest windows.
 
     Returns (event_id, src, dst), both ends' module, r, z and phi (prefixed
@@ -86,6 +86,11 @@ def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int =
     checked before broadcasting.  Hits on modules no pair leads to are dropped
     before the shuffle.  Where a noisy module gives one side of the join more than
     ``hot_rows`` rows for a key, those rows are spread over several tasks.
+
+    With ``narrow``, much less is shuffled: small windows meet the hit pairs after
+    the hits are joined instead of travelling with the hits, and hits per module
+    are counted only in events large enough for a crowded key.  The edges are the
+    same, in another order.
     """
     if small_map is None:
         small_map = fits_broadcast(module_map, growth=2)
@@ -93,11 +98,15 @@ def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int =
     # the map's size bounds theirs and that of the linked modules.
     windows = broadcast_if(pair_windows(module_map), small_map)
     targets = broadcast_if(windows.select(F.col("q").alias("d_module_id")).distinct(), small_map)
-    src = _prefixed(nodes, "s_").join(windows, F.col("s_module_id") == F.col("p"))
+    windows_last = narrow and small_map
+    linked = windows.select("p", "q") if windows_last else windows
+    src = _prefixed(nodes, "s_").join(linked, F.col("s_module_id") == F.col("p"))
     dst = (_prefixed(nodes, "d_").join(targets, "d_module_id", "left_semi")
            .withColumnRenamed("event_id", "_e"))
     # Either side may be the crowded one.  Hits per module tell how many rows each key has on both.
-    per_module = nodes.groupBy("event_id", "module_id").agg(F.count(F.lit(1)).alias("n"))
+    # A key has at most as many as its event has hits.
+    counted = nodes.join(F.broadcast(hot_keys(nodes, ["event_id"], hot_rows)), "event_id", "left_semi") if narrow else nodes
+    per_module = counted.groupBy("event_id", "module_id").agg(F.count(F.lit(1)).alias("n"))
     sources = per_module.join(windows.select("p", "q"), F.col("module_id") == F.col("p")).select(
         "event_id", "q", F.col("n").alias("n_left"), F.lit(0).alias("n_right"))
     counts = sources.unionByName(per_module.select("event_id", F.col("module_id").alias("q"), F.lit(0).alias("n_left"), F.col("n").alias("n_right")))
@@ -110,6 +119,9 @@ def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int =
         (F.col("event_id") == F.col("_e")) & (F.col("q") == F.col("d_module_id"))
         & (F.col("salt_left") == F.col("_left")) & (F.col("salt_right") == F.col("_right")) & (F.col("s_hit_id") != F.col("d_hit_id")),
     )
+    if windows_last:
+        bounds = windows.withColumnsRenamed({"p": "_p", "q": "_q"})
+        joined = joined.join(bounds, (F.col("s_module_id") == F.col("_p")) & (F.col("d_module_id") == F.col("_q")))
     feats = geo.doublet_features("s_", "d_")
     joined = joined.withColumns(feats)
     keep = F.lit(True)
@@ -121,9 +133,9 @@ def candidate_doublets(nodes: DataFrame, module_map: DataFrame, hot_rows: int =
     )
 
 
-def module_map_doublets(nodes: DataFrame, module_map: DataFrame) -> DataFrame:
-    """Candidate edges (event_id, src, dst) from the widest pair windows."""
-    return candidate_doublets(nodes, module_map).select("event_id", "src", "dst")
+def module_map_doublets(nodes: DataFrame, module_map: DataFrame, narrow: bool = False) -> DataFrame:
+    """Candidate edges (event_id, src, dst) from the widest pair windows; ``narrow`` as in :func:`candidate_doublets`."""
+    return candidate_doublets(nodes, module_map, narrow=narrow).select("event_id", "src", "dst")
 
 
 def module_map_triplets(nodes: DataFrame, module_map: DataFrame) -> DataFrame:
