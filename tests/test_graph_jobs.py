@@ -174,6 +174,16 @@ def test_merged_maps_never_narrow_and_commute(spark, tiny):
     learned.unpersist()
 
 
+@pytest.mark.parametrize("job", ["edge_purity_by_region"])
+def test_measures_build_the_nodes_once(spark, tiny, monkeypatch, job):
+    built, nodes = [], common.nodes
+    monkeypatch.setattr(common, "nodes", lambda *where: built.append(where) or nodes(*where))
+    plan = getattr(evaluation, job)(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(built) == 1
+    # Only nodes have an azimuth, and they are read from where they were stored.
+    assert "ATAN2" not in plan
+
+
 def test_region_counts_add_up(spark, tiny):
     total = lambda df, *names: df.agg(*(F.sum(n) for n in names)).first()
     regions = evaluation.edge_purity_by_region(spark, tiny)

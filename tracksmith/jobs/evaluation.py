edge_purity_by_region: build nodes, edges and truth once

Symptom: The query built its nodes, edges and true edges again for every use. Its plan had 344 shuffles and used up the driver's memory (1552 MB) on 0.01 GB of hits.
Evidence: 886,302 rows had been read when the run on 0.01 GB was stopped, about nine times the table of 100,384 hits; purity and efficiency each held a copy of the whole edge search.
Fix: The nodes are stored once and shared with the edge search, and the kept edges and the true edges are stored before purity and efficiency read them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1605 -> 1056 s, shuffle 8.43 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.19 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 539 -> 537 MB; at 6 GB of input CPU 7165 -> 3923 s, shuffle 50.77 -> 32.56 GB, spill 0.35 -> 0.35 GB, read 21.69 -> 13.29 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 1376 -> 721 MB; with hot keys, at 1 GB of input CPU 1580 -> 989 s, shuffle 8.63 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.18 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 539 -> 537 MB.

@@ -8,7 +8,9 @@ from tracksmith.jobs import common
 from tracksmith.jobs.graph import module_map_doublets, stand_in_edge_scores, target_particles, true_edges
 from tracksmith.jobs.tracks import parsed_tracks
 from tracksmith.operators import metrics
+from tracksmith.operators.module_map import NODE_GEOMETRY
 from tracksmith.operators.nodes import particle_hit_counts
+from tracksmith.session import cut_lineage
 
 
 def construction_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +39,10 @@ def purity_rz(spark: SparkSession, data_dir: str, cut: float = 0.01) -> DataFram
 
 def edge_purity_by_region(spark: SparkSession, data_dir: str, cut: float = 0.01) -> DataFrame:
     """Purity and efficiency of the kept edges per pair of detector regions."""
+    # The edge search reads the nodes several times, and each end of an edge needs its region.
+    nodes = cut_lineage(common.nodes(spark, data_dir).select("event_id", *NODE_GEOMETRY, "region"))
     return metrics.edge_purity_by_region(true_edges(spark, data_dir), target_particles(spark, data_dir),
-                                         stand_in_edge_scores(spark, data_dir), common.nodes(spark, data_dir), cut)
+                                         stand_in_edge_scores(spark, data_dir, nodes), nodes, cut)
 
 
 def multi_cut_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

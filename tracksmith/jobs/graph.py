@@ -209,9 +209,14 @@ def edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_ops.weight_edges(label_candidate_edges(spark, data_dir))
 
 
-def stand_in_edge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate edges scored by the fixed geometric logit."""
-    return stand_in_scored_graph(common.nodes(spark, data_dir), common.module_map(spark, data_dir), 0.5)
+def stand_in_edge_scores(spark: SparkSession, data_dir: str, nodes: DataFrame | None = None) -> DataFrame:
+    """Candidate edges scored by the fixed geometric logit.
+
+    A caller that has stored the ``nodes`` passes them, so they are not built again.
+    """
+    if nodes is None:
+        return stand_in_scored_graph(common.nodes(spark, data_dir), common.module_map(spark, data_dir), 0.5)
+    return stand_in_scored_graph(nodes, common.module_map(spark, data_dir), 0.5, narrow=True)
 
 
 def connected_component_labels(spark: SparkSession, data_dir: str, cut: float = 0.5) -> DataFrame:
