@@ -174,7 +174,7 @@ def test_merged_maps_never_narrow_and_commute(spark, tiny):
     learned.unpersist()
 
 
-@pytest.mark.parametrize("job", ["edge_purity_by_region"])
+@pytest.mark.parametrize("job", ["efficiency_rz", "edge_purity_by_region"])
 def test_measures_build_the_nodes_once(spark, tiny, monkeypatch, job):
     built, nodes = [], common.nodes
     monkeypatch.setattr(common, "nodes", lambda *where: built.append(where) or nodes(*where))

efficiency_rz: build the nodes once for edge search and grid

Symptom: The query read 1,087,070 rows for a table of 100,384 hits (0.01 GB), and a run on 0.11 GB was stopped for its use of disk.
Evidence: The edge search asks for the nodes several times and the r-z grid once more, and each time they were built from the raw hits.
Fix: The nodes are stored once, and the edge search and the grid read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1352 -> 900 s, shuffle 8.22 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.19 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 539 -> 537 MB; at 6 GB of input CPU 5527 -> 4290 s, shuffle 49.52 -> 31.52 GB, spill 0.35 -> 0.35 GB, read 21.69 -> 13.29 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1376 -> 583 MB; with hot keys, at 1 GB of input CPU 1329 -> 1180 s, shuffle 8.44 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 539 -> 537 MB.

@@ -27,8 +27,10 @@ def construction_efficiency_eta(spark: SparkSession, data_dir: str) -> DataFrame
 
 def efficiency_rz(spark: SparkSession, data_dir: str, cut: float = 0.01) -> DataFrame:
     """Edge efficiency after the score cut on the r-z grid of the source hit."""
+    # The edge search reads the nodes several times, and the grid once more.
+    nodes = cut_lineage(common.nodes(spark, data_dir).select("event_id", *NODE_GEOMETRY))
     return metrics.efficiency_rz(true_edges(spark, data_dir), target_particles(spark, data_dir),
-                                 stand_in_edge_scores(spark, data_dir), common.nodes(spark, data_dir), cut)
+                                 stand_in_edge_scores(spark, data_dir, nodes), nodes, cut)
 
 
 def purity_rz(spark: SparkSession, data_dir: str, cut: float = 0.01) -> DataFrame:
